@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.plans import analytics
 from orderlake.plans.curation import Curation, status_spellings
+from orderlake.plans.models import DEFAULT_AS_OF, Models
+from orderlake.plans.quality import Quality
 from orderlake.sources.tables import Inputs
 
 
@@ -45,3 +48,146 @@ def curated_zone(spark: SparkSession, folder: str) -> DataFrame:
 def latest_with_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Keep-ties deduplication of each run."""
     return _curation(spark, folder).latest_with_ties()
+
+
+# ---- modelled tables -------------------------------------------------------
+
+def _models(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> Models:
+    return Models(_curation(spark, folder), as_of)
+
+
+def _quality(spark: SparkSession, folder: str) -> Quality:
+    return Quality(_models(spark, folder))
+
+
+def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed staging view of the curated zone."""
+    return _models(spark, folder).stg
+
+
+def orders_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging rows with recomputed amount, fulfillment days and calendar labels."""
+    return _models(spark, folder).enriched
+
+
+def orders_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched rows with validity and business-duplicate flags."""
+    return _models(spark, folder).flags
+
+
+def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact: one current, flagged row per order."""
+    return _models(spark, folder).fact
+
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension from all current orders."""
+    return _models(spark, folder).dim_product
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar dimension up to one year after the as-of day."""
+    return _models(spark, folder).dim_date()
+
+
+def mart_data_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-run quality metrics, frozen as of right after each run."""
+    return _quality(spark, folder).mart_data_quality()
+
+
+def run_data_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """The 37 data assertions on the modelled tables after all runs."""
+    return _quality(spark, folder).run_data_checks()
+
+
+def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit record per run with its counts and check outcome."""
+    return _quality(spark, folder).run_audit()
+
+
+# ---- analytical reports ----------------------------------------------------
+
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily non-cancelled revenue of the last 30 days with a rolling sum."""
+    m = _models(spark, folder)
+    return analytics.daily_revenue(m.fact, m.dim_date(), m.as_of)
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products with the highest non-cancelled revenue."""
+    m = _models(spark, folder)
+    return analytics.top_products(m.fact, m.dim_product)
+
+
+def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, revenue, share and hours in status, in lifecycle order."""
+    return analytics.status_funnel(_models(spark, folder).fact)
+
+
+def cdc_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Inserts and updates per run among current fact rows, with run quality."""
+    q = _quality(spark, folder)
+    return analytics.cdc_audit(q.models.fact, q.mart_data_quality())
+
+
+def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows of all runs by rejection reason."""
+    return analytics.rejection_breakdown(_curation(spark, folder).quarantined)
+
+
+def category_wow(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly revenue per category over four weeks with week-on-week change."""
+    m = _models(spark, folder)
+    return analytics.category_wow(m.fact, m.dim_product, m.as_of)
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers grouped by count of non-cancelled orders."""
+    return analytics.customer_segments(_models(spark, folder).fact)
+
+
+def customer_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-customer order count, lifetime value and segment."""
+    return analytics.customer_stats(_models(spark, folder).fact)
+
+
+def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, cancellations, revenue and buyers per order month."""
+    return analytics.monthly_revenue(_models(spark, folder).fact)
+
+
+def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Non-cancelled orders and revenue by weekday and hour."""
+    return analytics.weekday_hour_profile(_models(spark, folder).fact)
+
+
+def fulfillment_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Fulfillment days per category and status."""
+    m = _models(spark, folder)
+    return analytics.fulfillment_by_category(m.fact, m.dim_product)
+
+
+def fulfillment_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of fulfillment days per category."""
+    m = _models(spark, folder)
+    return analytics.fulfillment_days_quantiles(m.fact, m.dim_product)
+
+
+def approx_customer_reach_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct buyers per product."""
+    return analytics.approx_customer_reach_by_product(_models(spark, folder).fact)
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys shared by two or more current orders."""
+    return analytics.duplicate_groups(_models(spark, folder).fact)
+
+
+def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Status moves between consecutive curated versions of each order."""
+    return analytics.status_transitions(_curation(spark, folder).curated)
+
+
+def quarantine_breakdown_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows per run and reason with share and rank."""
+    return analytics.quarantine_breakdown_per_run(_curation(spark, folder).quarantined)
