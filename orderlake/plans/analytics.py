@@ -32,6 +32,15 @@ def _double(c: Column) -> Column:
     return c.cast("double")
 
 
+def mean_of(column: str) -> Column:
+    """Mean of a decimal column: exact decimal sum over count, as double.
+
+    ``avg`` on decimals keeps only a few extra decimals; this keeps full
+    double precision and does not depend on how rows are partitioned.
+    """
+    return F.sum(column).cast("double") / F.count(column)
+
+
 def daily_revenue(fact: DataFrame, dim_date: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily non-cancelled revenue since as_of - 30 days, with a seven-row rolling sum.
 
@@ -45,7 +54,7 @@ def daily_revenue(fact: DataFrame, dim_date: DataFrame, as_of: str = DEFAULT_AS_
         .groupBy("order_date", F.col("day_of_week_name").alias("day_name"))
         .agg(F.count("*").alias("total_orders"),
              F.sum("total_amount").alias("_revenue"),
-             F.avg("total_amount").alias("_avg"))
+             mean_of("total_amount").alias("_avg"))
     )
     seven = Window.orderBy("order_date").rowsBetween(-6, 0)
     return daily.select(
@@ -68,7 +77,7 @@ def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFr
         F.count("order_id").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
         F.sum("total_amount").alias("_revenue"),
-        F.avg("unit_price").alias("_avg_price"),
+        mean_of("unit_price").alias("_avg_price"),
     )
     grand = sold.agg(F.sum("total_amount")).scalar()
     ranked = per_product.orderBy(F.desc("_revenue"), F.asc("product_id")).limit(k)
@@ -169,7 +178,7 @@ def customer_stats(fact: DataFrame) -> DataFrame:
     per_customer = fact.where(not_cancelled()).groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
         F.sum("total_amount").alias("_ltv"),
-        F.avg("total_amount").alias("_aov"),
+        mean_of("total_amount").alias("_aov"),
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
     )
@@ -187,7 +196,7 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     per_customer = fact.where(not_cancelled()).groupBy("customer_id").agg(
         F.count("*").alias("total_orders"),
         F.sum("total_amount").alias("_ltv"),
-        F.avg("total_amount").alias("_aov"),
+        mean_of("total_amount").alias("_aov"),
     ).withColumn("customer_segment", customer_segment(F.col("total_orders")))
     per_segment = per_customer.groupBy("customer_segment").agg(
         F.count("customer_id").alias("customer_count"),
@@ -224,7 +233,7 @@ def weekday_hour_profile(fact: DataFrame) -> DataFrame:
     per_slot = live.groupBy("day_of_week", "hour_of_day").agg(
         F.count("*").alias("orders"),
         F.sum("total_amount").alias("_revenue"),
-        F.avg("total_amount").alias("_avg"),
+        mean_of("total_amount").alias("_avg"),
     )
     return per_slot.select(
         "day_of_week", "hour_of_day",

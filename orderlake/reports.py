@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans import analytics
+from orderlake.plans import analytics, capture, landing
 from orderlake.plans.curation import Curation, status_spellings
 from orderlake.plans.models import DEFAULT_AS_OF, Models
 from orderlake.plans.quality import Quality
+from orderlake.sources import landed
 from orderlake.sources.tables import Inputs
 
 
@@ -191,3 +192,87 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_breakdown_per_run(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined rows per run and reason with share and rank."""
     return analytics.quarantine_breakdown_per_run(_curation(spark, folder).quarantined)
+
+
+# ---- capture, source and landing --------------------------------------------
+
+def extract_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and change-time range of every landed batch."""
+    return capture.extract_batch_stats(Inputs.at(spark, folder).changes)
+
+
+def next_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Capture mark before and after each landed batch."""
+    i = Inputs.at(spark, folder)
+    return capture.next_watermark(i.changes, i.manifest)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per incremental batch, rows changed at or before the previous capture."""
+    i = Inputs.at(spark, folder)
+    return capture.late_arrivals(i.changes, i.manifest)
+
+
+def capture_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, wait between change time and capture."""
+    i = Inputs.at(spark, folder)
+    return capture.capture_latency(i.changes, i.manifest)
+
+
+def most_changed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty orders with the most landed change images."""
+    return capture.most_changed_orders(Inputs.at(spark, folder).changes)
+
+
+def batch_processing_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed batch: attempts, failures, final status and processing time."""
+    return capture.batch_processing_status(Inputs.at(spark, folder).manifest)
+
+
+def source_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per exact status text in the source."""
+    return capture.source_status_counts(Inputs.at(spark, folder).source)
+
+
+def repair_timestamps(spark: SparkSession, folder: str) -> DataFrame:
+    """The source with change times raised to creation times where earlier."""
+    return capture.repair_timestamps(Inputs.at(spark, folder).source)
+
+
+def missed_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Source changes at or before the mark that never landed."""
+    i = Inputs.at(spark, folder)
+    return capture.missed_changes(i.source, i.changes)
+
+
+def reconcile_source_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders where the source and the order fact disagree."""
+    i = Inputs.at(spark, folder)
+    return capture.reconcile_source_to_fact(i.source, Models(Curation(i.changes, i.manifest)).fact)
+
+
+def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Freshness of the curated zone: pass, warn or error."""
+    return capture.check_freshness(_curation(spark, folder).zone())
+
+
+def parse_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-yet-read JSON lines parsed with the fixed raw schema."""
+    return landed.parse_lines(Inputs.at(spark, folder).landed_lines)
+
+
+def load_landed_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed JSON lines loaded by field name ignoring case; bad lines skipped."""
+    return landed.load_by_name(Inputs.at(spark, folder).landed_lines)
+
+
+def validate_landed_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Gate of each landed, unprocessed batch."""
+    i = Inputs.at(spark, folder)
+    return landing.validate_landed_batches(i.landed_lines, i.manifest)
+
+
+def process_pending_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated rows of every failed or never-processed batch, in run order."""
+    i = Inputs.at(spark, folder)
+    return landing.process_pending(i.changes, i.landed_lines, i.manifest)
