@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters up to U+0020 (space and control characters) are trimmed around ids.
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_BLANKS = "".join(chr(code) for code in range(0x21))
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -16,5 +16,5 @@ def parse_id(text: Column) -> Column:
     After trimming characters up to U+0020 on both ends, the id must be an
     optional sign followed by digits and fit in 64 bits; anything else is null.
     """
-    trimmed = F.regexp_replace(text, _EDGE_BLANKS, "")
+    trimmed = F.trim(text, F.lit(_BLANKS))
     return F.when(trimmed.rlike(_INTEGER_TEXT), trimmed.try_cast("bigint"))

@@ -82,5 +82,7 @@ def running_totals(intervals: DataFrame, runs: DataFrame, run: str,
         F.col("valid_to").alias(run), *[(-measures[n].cast("bigint")).alias(n) for n in names])
     deltas = starts.unionByName(ends).groupBy(run).agg(*[F.sum(n).alias(n) for n in names])
     upto = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return runs.select(run).join(deltas, run, "left").select(
+    every = runs.select(run).unionByName(deltas.select(run)).distinct()
+    totals = every.join(deltas, run, "left").select(
         run, *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(upto).alias(n) for n in names])
+    return totals.join(runs.select(run), run, "left_semi")

@@ -33,7 +33,7 @@ def next_watermark(changes: DataFrame, manifest: DataFrame,
     """
     per_batch = changes.groupBy("batch_id").agg(F.count("*").alias("rows"),
                                                 F.max("updated_at").alias("_newest"))
-    runs = runs_of(changes, manifest).join(per_batch, "batch_id")
+    runs = runs_of(manifest).join(per_batch, "batch_id")
     start = F.to_timestamp(F.lit(initial))
     upto = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     after = F.greatest(start, F.max("_newest").over(upto))
@@ -44,7 +44,8 @@ def next_watermark(changes: DataFrame, manifest: DataFrame,
 
 def late_arrivals(changes: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per batch after the first run: rows changed at or before the previous capture."""
-    runs = runs_of(changes, manifest)
+    present = changes.select("batch_id").distinct()
+    runs = runs_of(manifest).join(present, "batch_id", "left_semi")
     prev = runs.select("batch_id", "run_seq",
                        F.lag("_extracted_at").over(Window.orderBy("run_seq")).alias("_prev"))
     rows = changes.join(broadcast_if_small(prev.where(F.col("run_seq") > 1)), "batch_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import amount, is_valid_status, is_weekend_day, normalize_status, to_cents
 from orderlake.operators.classify import classify
 from orderlake.operators.latest import latest_per_key
-from orderlake.operators.sizing import broadcast_if_small
+from orderlake.operators.materialize import materialize
 from orderlake.schemas import (
     CURATED_COLUMNS, INSERT, INVALID_STATUS, INVALID_VALUES, MISSING_ORDER_ID,
     QUARANTINE_COLUMNS, RUN_SUMMARY_COLUMNS, UPDATE,
@@ -78,16 +78,30 @@ def tag_by_first_run(df: DataFrame, first_seq: str = "first_seq") -> DataFrame:
 
 
 class Curation:
-    """All runs of a set of landed batches, curated together."""
+    """All runs of a set of landed batches, curated together.
 
-    def __init__(self, changes: DataFrame, manifest: DataFrame):
+    ``materialize`` names intermediates ("curated": one row per run and
+    order; "zone": one row per order) to store once as Parquet in the shared
+    folder, for plans that read them several times.
+    """
+
+    def __init__(self, changes: DataFrame, manifest: DataFrame,
+                 materialize: tuple[str, ...] = ()):
         self.changes = changes
         self.manifest = manifest
+        self.materialize = materialize
 
     @cached_property
     def runs(self) -> DataFrame:
         """batch_id, pipeline_run_id, _extracted_at, mode, run_seq (small: one row per batch)."""
-        return broadcast_if_small(runs_of(self.changes, self.manifest))
+        return runs_of(self.manifest)
+
+    @cached_property
+    def present_runs(self) -> DataFrame:
+        """The runs that have landed rows, with ``run_number`` counting them from 1."""
+        present = self.changes.select("batch_id").distinct()
+        runs = self.runs.join(present, "batch_id", "left_semi")
+        return runs.withColumn("run_number", F.row_number().over(Window.orderBy("run_seq")))
 
     @cached_property
     def classified(self) -> DataFrame:
@@ -106,12 +120,21 @@ class Curation:
         run) are kept for the merge; ``CURATED_COLUMNS`` is the stored form.
         """
         latest = latest_per_key(self.accepted, RUN_COLUMNS + ["order_id"], DEDUP_ORDER)
+        rows = with_derived(latest).withColumn("_first_seen", F.col("_extracted_at"))
+        return self._maybe_materialize(self._tag(rows), "curated")
+
+    def _tag(self, rows: DataFrame) -> DataFrame:
+        """record_type and first_seen_at from each order's earliest accepting run."""
         per_order = Window.partitionBy("order_id")
         tagged = (
-            latest.withColumn("first_seq", F.min("run_seq").over(per_order))
-            .withColumn("first_seen_at", F.min("_extracted_at").over(per_order))
+            rows.withColumn("first_seq", F.min("run_seq").over(per_order))
+            .withColumn("first_seen_at", F.min("_first_seen").over(per_order))
+            .drop("_first_seen")
         )
-        return with_derived(tag_by_first_run(tagged))
+        return tag_by_first_run(tagged)
+
+    def _maybe_materialize(self, df: DataFrame, label: str) -> DataFrame:
+        return materialize(df, label) if label in self.materialize else df
 
     def curated_rows(self) -> DataFrame:
         return self.curated.select(*CURATED_COLUMNS)
@@ -139,7 +162,7 @@ class Curation:
         ranked = self.curated.withColumn("_earlier", -F.col("run_seq"))
         rest = [c for c in ranked.columns if c not in ("order_id", "updated_at", "_earlier")]
         zone = latest_per_key(ranked, ["order_id"], ["updated_at", "_earlier"], rest)
-        return zone.drop("_earlier")
+        return self._maybe_materialize(zone.drop("_earlier"), "zone")
 
     def zone(self) -> DataFrame:
         return self.zone_with_history.select(*CURATED_COLUMNS)
@@ -323,3 +346,43 @@ SELECT i.pipeline_run_id, i.batch_id, i.input_rows, i.missing_order_id_rows, i.i
   coalesce(k.curated_rows, 0) AS curated_rows, coalesce(k.insert_rows, 0) AS insert_rows,
   coalesce(k.update_rows, 0) AS update_rows
 FROM inputs i LEFT JOIN kept k ON i.pipeline_run_id = k.pipeline_run_id"""
+
+
+class ContinuedCuration(Curation):
+    """New runs curated on top of a stored zone.
+
+    The stored zone enters as run 0 (``run_seq`` 0, its stored record type
+    and first load time), so tagging, merging and every as-of measure treat
+    the new runs exactly as if all runs had been curated together.
+    """
+
+    def __init__(self, changes: DataFrame, manifest: DataFrame, stored_zone: DataFrame | None,
+                 stored_first_seen: DataFrame | None, materialize: tuple[str, ...] = ()):
+        super().__init__(changes, manifest, materialize)
+        self.stored_zone = stored_zone
+        self.stored_first_seen = stored_first_seen
+
+    @cached_property
+    def curated(self) -> DataFrame:
+        latest = latest_per_key(self.accepted, RUN_COLUMNS + ["order_id"], DEDUP_ORDER)
+        new = with_derived(latest).withColumn("_first_seen", F.col("_extracted_at"))
+        if self.stored_zone is None:
+            return self._maybe_materialize(self._tag(new), "curated")
+        base = self.stored_zone.select(
+            F.lit(0).alias("run_seq"), F.lit(None).cast("string").alias("batch_id"),
+            *[c for c in CURATED_COLUMNS if c != "record_type"],
+            F.col("record_type").alias("_stored_type"))
+        if self.stored_first_seen is not None:
+            base = base.join(self.stored_first_seen.select(
+                "order_id", F.col("first_seen_at").alias("_first_seen")), "order_id", "left")
+        else:
+            base = base.withColumn("_first_seen", F.col("_extracted_at"))
+        rows = base.unionByName(new.withColumn("_stored_type", F.lit(None).cast("string")))
+        tagged = self._tag(rows)
+        tagged = tagged.withColumn("record_type", F.coalesce("_stored_type", "record_type")) \
+            .drop("_stored_type")
+        return self._maybe_materialize(tagged, "curated")
+
+    def new_curated(self) -> DataFrame:
+        """The curated rows of the new runs only."""
+        return self.curated.where(F.col("run_seq") > 0)

@@ -141,17 +141,15 @@ class Quality:
         the same rows), and the mart rate is null only for a run without rows,
         which a landed batch never is.
         """
-        rows = orders_enriched(stg_orders(self.intervals.withColumn("order_id", F.col("order_id"))
-                                          .select("valid_from", "valid_to", *CURATED_COLUMNS),
-                                          ("valid_from", "valid_to")),
-                               ("valid_from", "valid_to"))
+        spans = ("valid_from", "valid_to")
+        rows = orders_enriched(stg_orders(self.intervals, spans), spans)
         measures: dict[str, Column] = {}
         for i, a in enumerate(ASSERTIONS):
             if a.model in ("stg_orders", "orders_enriched", "fact_orders"):
                 flag = row_failure(a)
                 if flag is not None and a.column in rows.columns:
                     measures[f"m{i}"] = flag.cast("int")
-        totals = running_totals(rows, self.curation.runs, "run_seq", measures)
+        totals = running_totals(rows, self.curation.present_runs, "run_seq", measures)
         failing = sum((F.col(n) for n in measures), F.lit(0))
         return totals.select(
             "run_seq", failing.alias("failing"),
@@ -181,7 +179,7 @@ class Quality:
             F.min(F.struct(-F.col("n"), F.col("reason"))).alias("_mode"),
         )
         zero = F.lit(0).cast("bigint")
-        runs = self.curation.runs
+        runs = self.curation.present_runs
         joined = (runs.join(cur, "run_seq", "left").join(quarantine, "run_seq", "left")
                   .join(self.duplicates_per_run, "run_seq", "left")
                   .join(self.run_status, "run_seq", "left"))
@@ -228,10 +226,10 @@ class Quality:
         """One audit record per run: real counts and the run's check outcome."""
         summary = self.curation.run_summary()
         return (
-            self.curation.runs.join(summary.drop("batch_id"), "pipeline_run_id")
+            self.curation.present_runs.join(summary.drop("batch_id"), "pipeline_run_id")
             .join(self.run_status, "run_seq", "left")
             .select(
-                F.col("run_seq").cast("bigint").alias("id"),
+                F.col("run_number").cast("bigint").alias("id"),
                 F.col("pipeline_run_id").alias("run_id"),
                 F.to_date("_extracted_at").alias("run_date"),
                 "curated_rows", "quarantine_rows",

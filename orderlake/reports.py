@@ -53,12 +53,14 @@ def latest_with_ties(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---- modelled tables -------------------------------------------------------
 
-def _models(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> Models:
-    return Models(_curation(spark, folder), as_of)
+def _models(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
+            materialize: tuple[str, ...] = ("zone",)) -> Models:
+    inputs = Inputs.at(spark, folder)
+    return Models(Curation(inputs.changes, inputs.manifest, materialize), as_of)
 
 
 def _quality(spark: SparkSession, folder: str) -> Quality:
-    return Quality(_models(spark, folder))
+    return Quality(_models(spark, folder, materialize=("curated", "zone")))
 
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +250,7 @@ def missed_changes(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_source_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Orders where the source and the order fact disagree."""
     i = Inputs.at(spark, folder)
-    return capture.reconcile_source_to_fact(i.source, Models(Curation(i.changes, i.manifest)).fact)
+    return capture.reconcile_source_to_fact(i.source, _models(spark, folder).fact)
 
 
 def check_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,14 +30,15 @@ def sequence_runs(batch_rows: DataFrame) -> DataFrame:
     return batch_rows.withColumn("run_seq", F.row_number().over(order))
 
 
-def runs_of(changes: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Runs of the batches present in ``changes``, in landed_at order.
+def runs_of(manifest: DataFrame) -> DataFrame:
+    """Every manifest batch as a run, in landed_at order.
 
     Columns: batch_id, pipeline_run_id, _extracted_at (load time), mode, run_seq.
+    ``run_seq`` orders runs; a batch without landed rows only leaves a gap in
+    it. The table has one row per batch, so joins broadcast it (its size is
+    bounded by the capture cadence, and Spark's planner sees the small files).
     """
-    present = changes.select("batch_id").distinct()
-    rows = batches(manifest).join(present, "batch_id", "left_semi")
-    return sequence_runs(rows).select(
+    return sequence_runs(batches(manifest)).select(
         "batch_id",
         F.col("run_id").alias("pipeline_run_id"),
         F.col("landed_at").alias("_extracted_at"),

@@ -1,0 +1,122 @@
+"""Parquet tables published run by run, without deleting files.
+
+A partitioned table keeps every version of a partition it ever wrote under
+``<root>/<partition>=<value>/version=<run tag>/`` and a small commit map,
+``<root>/_commits``, naming the current version of each partition value. A
+run appends the partitions it rewrote under its own tag, then appends one
+map row per touched partition: readers see the run whole or not at all, a
+retry under a new tag leaves earlier files untouched, and a partition that
+becomes empty is mapped to no version. The map has one row per partition
+value and commit, so it grows with days and runs, never with rows.
+
+Unpartitioned tables (dimensions, marts, logs) are written whole per commit
+under ``<root>/version=<tag>/`` with the same commit map.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+COMMITS = "_commits"
+VERSION = "version"
+WHOLE = "__whole__"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def new_tag(run_id: str) -> str:
+    """A version tag unique to one attempt of one run."""
+    clean = "".join(ch if ch.isalnum() else "_" for ch in run_id)[:60]
+    return f"{clean}-{uuid.uuid4().hex[:8]}"
+
+
+@dataclass
+class VersionedTable:
+    """A Parquet table published by commit map; ``partition`` may be None."""
+
+    spark: SparkSession
+    root: str
+    partition: str | None = None
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/{COMMITS}"
+
+    def exists(self) -> bool:
+        return _exists(self.spark, self.commits_path)
+
+    def current_versions(self) -> list[tuple[object, str]]:
+        """(partition value, version tag) of every non-empty partition, latest commit wins."""
+        if not self.exists():
+            return []
+        log = self.spark.read.parquet(self.commits_path)
+        latest = log.groupBy("part").agg(F.max_by("tag", F.struct("committed_at", "seq")).alias("tag"))
+        return [(r["part"], r["tag"]) for r in latest.where(F.col("tag").isNotNull()).collect()]
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
+        """The current rows, or None when nothing was ever committed."""
+        versions = self.current_versions()
+        if not self.exists():
+            return None
+        if not versions:
+            return self.spark.createDataFrame([], schema) if schema is not None else None
+        if self.partition is None:
+            tag = versions[0][1]
+            return self.spark.read.parquet(f"{self.root}/{VERSION}={tag}")
+        paths = [f"{self.root}/{self.partition}={self._dir_value(v)}/{VERSION}={t}"
+                 for v, t in versions]
+        reader = self.spark.read.option("basePath", self.root)
+        if schema is not None:
+            reader = reader.schema(T.StructType([*schema.fields,
+                                                 T.StructField(VERSION, T.StringType())]))
+        df = reader.parquet(*paths).drop(VERSION)
+        return df
+
+    @staticmethod
+    def _dir_value(value: object) -> str:
+        return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+
+    def publish(self, rows: DataFrame, touched: list[object] | None, run_id: str) -> str:
+        """Write ``rows`` as the new content of the ``touched`` partitions and commit.
+
+        ``touched`` lists partition values rewritten by this run; values with
+        no rows in ``rows`` become empty. For unpartitioned tables ``rows`` is
+        the whole new table and ``touched`` is ignored.
+        """
+        tag = new_tag(run_id)
+        if self.partition is None:
+            rows.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}={tag}")
+            parts = [(WHOLE, tag)]
+        else:
+            (rows.withColumn(VERSION, F.lit(tag))
+             .write.mode("append").partitionBy(self.partition, VERSION).parquet(self.root))
+            written = {r[0] for r in rows.select(self.partition).distinct().collect()}
+            parts = [(self._map_key(v), tag if v in written else None)
+                     for v in set(touched or []) | written]
+        self._commit(parts)
+        return tag
+
+    @staticmethod
+    def _map_key(value: object) -> str | None:
+        return None if value is None else str(value)
+
+    def _commit(self, parts: list[tuple[str | None, str | None]]) -> None:
+        schema = T.StructType([T.StructField("part", T.StringType()),
+                               T.StructField("tag", T.StringType()),
+                               T.StructField("committed_at", T.TimestampType()),
+                               T.StructField("seq", T.StringType())])
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        seq = uuid.uuid4().hex
+        log = self.spark.createDataFrame([(p, t, now, seq) for p, t in parts], schema)
+        log.coalesce(1).write.mode("append").parquet(self.commits_path)
