@@ -252,3 +252,15 @@ SELECT s.order_id, s.updated_at, s.status,
 FROM shop_orders s
 WHERE s.updated_at <= (SELECT m FROM mark)
   AND NOT EXISTS (SELECT 1 FROM landed l WHERE l.order_id = s.order_id AND l.updated_at = s.updated_at)"""
+
+EXTRACT_FULL_LOAD_SQL = """SELECT order_id, customer_id, product_id, quantity, unit_price, status,
+  created_at, updated_at FROM shop_orders"""
+
+EXTRACT_INCREMENTAL_SQL = """SELECT order_id, customer_id, product_id, quantity, unit_price, status,
+  created_at, updated_at FROM shop_orders
+WHERE updated_at > coalesce((SELECT max(updated_at) FROM order_changes), TIMESTAMPTZ '2020-01-01 00:00:00+00')"""
+
+EXTRACT_WITH_LOOKBACK_SQL = """SELECT order_id, customer_id, product_id, quantity, unit_price, status,
+  created_at, updated_at FROM shop_orders
+WHERE updated_at > coalesce((SELECT max(updated_at) FROM order_changes), TIMESTAMPTZ '2020-01-01 00:00:00+00')
+  - INTERVAL 2 HOUR"""

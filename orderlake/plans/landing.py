@@ -67,3 +67,29 @@ def process_pending(changes: DataFrame, lines: DataFrame, manifest: DataFrame) -
     pending = pending_batches(manifest).select("batch_id")
     return curation.curated.join(F.broadcast(pending), "batch_id", "left_semi").select(
         *curation.curated_rows().columns)
+
+
+def extra_fields(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Keys of landed lines beyond the eight raw fields, per order and change time.
+
+    The set of extra keys is read from the data (a handful of names, so it
+    is collected to build the parse schema); values are kept as JSON text.
+    One row per (order_id, updated_at): the latest line wins.
+    """
+    from orderlake.functions import parse_id
+    from orderlake.operators.latest import latest_per_key
+    from pyspark.sql import types as T
+
+    body = lines.where((F.col("line") != "") & is_object_line(F.col("line")))
+    keys = body.select(F.explode(F.json_object_keys("line")).alias("k")).distinct()
+    known = {f.lower() for f in RAW_FIELDS}
+    extra = sorted(r[0] for r in keys.collect() if r[0].lower() not in known)
+    schema = T.StructType([T.StructField(k, T.StringType()) for k in extra]
+                          + [T.StructField(f, T.StringType()) for f in ("order_id", "updated_at")])
+    parsed = parse_lines(body, keep=("line",)).select(
+        parse_id(F.col("order_id")).alias("order_id"), "updated_at", "file_path", "line_no",
+        F.from_json("line", schema).alias("_x"))
+    rows = parsed.where(F.col("order_id").isNotNull()).select(
+        "order_id", "updated_at", "file_path", "line_no", *[F.col(f"_x.{k}").alias(k) for k in extra])
+    return latest_per_key(rows, ["order_id", "updated_at"], ["file_path", "line_no"], extra) \
+        .drop("file_path", "line_no")

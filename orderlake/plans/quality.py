@@ -237,3 +237,55 @@ class Quality:
                 F.current_timestamp().alias("created_at"),
             )
         )
+
+
+# DuckDB SQL stating the frozen per-run mart by brute force: the zone as of
+# every run is rebuilt from all curated rows up to that run, and checked.
+def _mart_sql() -> str:
+    from orderlake.functions.sql_text import half_up_ratio_sql
+    from orderlake.plans.curation import CURATION_CTES
+
+    rate = half_up_ratio_sql("q.quarantine_rows * 100",
+                             "coalesce(c.curated_rows, 0) + coalesce(q.quarantine_rows, 0)", 2)
+    return f"""WITH {CURATION_CTES},
+present AS (SELECT * FROM runs WHERE batch_id IN (SELECT batch_id FROM order_changes)),
+as_of_run AS (SELECT p.run_seq AS as_of_seq, c.* EXCLUDE (run_seq), c.run_seq AS src
+         FROM present p JOIN curated c ON c.run_seq <= p.run_seq),
+state AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY as_of_seq, order_id ORDER BY updated_at DESC NULLS LAST, src)
+    AS rn FROM as_of_run) WHERE rn = 1),
+held AS (SELECT *, count(*) OVER (PARTITION BY as_of_seq, customer_id, product_id, quantity, unit_price, status)
+           AS holders FROM state),
+dups AS (SELECT h.as_of_seq AS run_seq, count(*) FILTER (WHERE h.holders > 1) AS duplicate_rows
+         FROM held h JOIN curated c ON c.run_seq = h.as_of_seq AND c.order_id = h.order_id GROUP BY h.as_of_seq),
+fails AS (SELECT as_of_seq AS run_seq, count(*) FILTER (WHERE customer_id IS NULL OR product_id IS NULL
+            OR quantity IS NULL OR unit_price IS NULL OR status IS NULL OR total_amount IS NULL
+            OR _extracted_at IS NULL) AS failing FROM state GROUP BY as_of_seq),
+cur AS (SELECT run_seq, count(*) AS curated_rows,
+          count(*) FILTER (WHERE record_type = 'INSERT') AS insert_rows,
+          count(*) FILTER (WHERE record_type = 'UPDATE') AS update_rows
+        FROM curated GROUP BY run_seq),
+reasons AS (SELECT run_seq, reason, count(*) AS n FROM verdicts WHERE reason IS NOT NULL
+            GROUP BY run_seq, reason),
+q AS (SELECT run_seq, sum(n) AS quarantine_rows,
+        coalesce(sum(n) FILTER (WHERE reason = 'invalid_quantity_or_price'), 0) AS iq,
+        coalesce(sum(n) FILTER (WHERE reason = 'invalid_status'), 0) AS ist,
+        arg_min(reason, (-n, reason)) AS top_reason
+      FROM reasons GROUP BY run_seq)
+SELECT p.pipeline_run_id, CAST(p._extracted_at AT TIME ZONE 'UTC' AS DATE) AS run_date,
+  p._extracted_at AS run_timestamp, coalesce(c.curated_rows, 0) AS curated_rows,
+  CAST(coalesce(q.quarantine_rows, 0) AS BIGINT) AS quarantine_rows,
+  CAST(coalesce(c.curated_rows, 0) + coalesce(q.quarantine_rows, 0) AS BIGINT) AS total_rows,
+  coalesce(c.insert_rows, 0) AS insert_rows, coalesce(c.update_rows, 0) AS update_rows,
+  coalesce(d.duplicate_rows, 0) AS duplicate_rows, CAST(coalesce(q.iq, 0) AS BIGINT) AS invalid_quantity_count,
+  CAST(coalesce(q.ist, 0) AS BIGINT) AS invalid_status_count,
+  coalesce({rate}, 0.0) AS quarantine_rate_pct,
+  CASE WHEN coalesce(q.quarantine_rows, 0) = 0 AND coalesce(d.duplicate_rows, 0) = 0 THEN NULL
+       WHEN coalesce(q.quarantine_rows, 0) >= coalesce(d.duplicate_rows, 0) THEN q.top_reason
+       ELSE 'duplicate' END AS top_rejection_reason,
+  CASE WHEN coalesce(f.failing, 0) = 0 THEN 'passed' ELSE 'failed' END AS dbt_test_status
+FROM present p LEFT JOIN cur c ON c.run_seq = p.run_seq LEFT JOIN q ON q.run_seq = p.run_seq
+LEFT JOIN dups d ON d.run_seq = p.run_seq LEFT JOIN fails f ON f.run_seq = p.run_seq"""
+
+
+MART_DATA_QUALITY_SQL = _mart_sql()

@@ -6,8 +6,16 @@ returns a lazy DataFrame over those tables; nothing is collected.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlake.config import new_work_dir
+from orderlake.jobs import extracts
+from orderlake.jobs import runs as job_runs
+from orderlake.jobs.warehouse import Warehouse
+from orderlake.operators import evolve
 from orderlake.plans import analytics, capture, landing
 from orderlake.plans.curation import Curation, status_spellings
 from orderlake.plans.models import DEFAULT_AS_OF, Models
@@ -278,3 +286,61 @@ def process_pending_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Curated rows of every failed or never-processed batch, in run order."""
     i = Inputs.at(spark, folder)
     return landing.process_pending(i.changes, i.landed_lines, i.manifest)
+
+
+# ---- extracts, scheduled runs and schema evolution ----------------------------
+
+def extract_full_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source row landed as one full-load JSON batch, as read back."""
+    i = Inputs.at(spark, folder)
+    return extracts.extract_query(spark, i.source, i.changes, "full")
+
+
+def extract_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Source rows changed after the stored mark, landed as one batch."""
+    i = Inputs.at(spark, folder)
+    return extracts.extract_query(spark, i.source, i.changes, "incremental")
+
+
+def extract_with_lookback(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental extract re-reading two hours behind the mark."""
+    i = Inputs.at(spark, folder)
+    return extracts.extract_query(spark, i.source, i.changes, "incremental",
+                                  dt.timedelta(hours=2))
+
+
+def _bootstrapped(spark: SparkSession, folder: str):
+    i = Inputs.at(spark, folder)
+    wh = Warehouse(spark, f"{new_work_dir(spark, 'warehouse')}/warehouse")
+    job_runs.bootstrap(wh, i.changes, i.manifest, DEFAULT_AS_OF)
+    last = i.manifest.agg(F.max("landed_at")).first()[0]
+    return i, wh, last + dt.timedelta(days=1)
+
+
+def incremental_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One scheduled run after every landed batch: its run summary (empty if nothing changed)."""
+    i, wh, load_time = _bootstrapped(spark, folder)
+    run_id = f"scheduled__{load_time.isoformat()}+00:00"
+    return job_runs.incremental_run(wh, i.source, run_id, load_time)
+
+
+def full_load_run(spark: SparkSession, folder: str) -> DataFrame:
+    """A manual full reload after every landed batch: its run summary."""
+    i, wh, load_time = _bootstrapped(spark, folder)
+    run_id = f"manual__{load_time.isoformat()}+00:00"
+    return job_runs.full_load_run(wh, i.source, run_id, load_time)
+
+
+def evolve_fact_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact after merging the landed batches, carrying their extra fields.
+
+    Landed lines may hold keys beyond the eight raw fields; those become new
+    fact columns (null for orders never seen with them).
+    """
+    i = Inputs.at(spark, folder)
+    stored = _models(spark, folder).fact
+    merged = Models(landing.all_batches(i.changes, i.landed_lines, i.manifest)).fact
+    extra = landing.extra_fields(i.landed_lines, i.manifest)
+    incoming = merged.join(stored.select("order_id", "updated_at"), ["order_id", "updated_at"],
+                           "left_anti").join(extra, ["order_id", "updated_at"], "left")
+    return evolve.merge_evolving(stored, incoming, "order_id", "updated_at")
