@@ -99,3 +99,27 @@ MART_COLUMNS = [
     "total_rows", "insert_rows", "update_rows", "duplicate_rows", "invalid_quantity_count",
     "invalid_status_count", "quarantine_rate_pct", "top_rejection_reason", "dbt_test_status",
 ]
+
+
+def _struct(spec: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in spec])
+
+
+_TYPES = {
+    "order_id": T.LongType(), "customer_id": T.LongType(), "product_id": T.LongType(),
+    "quantity": T.IntegerType(), "unit_price": T.DecimalType(10, 2), "status": T.StringType(),
+    "created_at": T.TimestampType(), "updated_at": T.TimestampType(), "order_date": T.DateType(),
+    "hour_of_day": T.IntegerType(), "total_amount": T.DecimalType(18, 2),
+    "is_weekend": T.BooleanType(), "record_type": T.StringType(),
+    "pipeline_run_id": T.StringType(), "_extracted_at": T.TimestampType(),
+    "fulfillment_days": T.IntegerType(), "day_of_week": T.StringType(),
+    "order_month": T.DateType(), "order_year": T.IntegerType(), "is_insert": T.BooleanType(),
+    "is_update": T.BooleanType(), "first_seen_at": T.TimestampType(),
+    "last_updated_at": T.TimestampType(), "is_valid_quantity": T.BooleanType(),
+    "is_valid_price": T.BooleanType(), "is_duplicate": T.BooleanType(),
+    "is_valid_overall": T.BooleanType(), "rejection_reason": T.StringType(),
+}
+
+# Stored schemas of the curated zone and the order fact.
+CURATED_SCHEMA = _struct([(c, _TYPES[c]) for c in CURATED_COLUMNS])
+FACT_SCHEMA = _struct([(c, _TYPES[c]) for c in FACT_COLUMNS])

@@ -66,9 +66,9 @@ class VersionedTable:
 
     def read(self, schema: T.StructType | None = None) -> DataFrame | None:
         """The current rows, or None when nothing was ever committed."""
-        versions = self.current_versions()
         if not self.exists():
             return None
+        versions = self.current_versions()
         if not versions:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         if self.partition is None:
@@ -80,8 +80,7 @@ class VersionedTable:
         if schema is not None:
             reader = reader.schema(T.StructType([*schema.fields,
                                                  T.StructField(VERSION, T.StringType())]))
-        df = reader.parquet(*paths).drop(VERSION)
-        return df
+        return reader.parquet(*paths).drop(VERSION)
 
     @staticmethod
     def _dir_value(value: object) -> str:
