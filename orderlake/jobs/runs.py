@@ -18,7 +18,7 @@ from orderlake.sources.extract import (
     as_source_types, batch_folder, batch_id_for, extract_changed, extract_full, initial_mark,
     land, read_landed,
 )
-from orderlake.sources.store import _exists
+from orderlake.sources.store import path_exists
 
 
 def bootstrap(wh: Warehouse, changes: DataFrame, manifest: DataFrame, as_of: str) -> None:
@@ -62,7 +62,7 @@ def _empty_summary(spark: SparkSession) -> DataFrame:
 def _land_once(rows: DataFrame, folder: str) -> str:
     """Land ``rows`` unless this batch folder was already landed completely."""
     spark = rows.sparkSession
-    if _exists(spark, f"{folder}/_SUCCESS"):
+    if path_exists(spark, f"{folder}/_SUCCESS"):
         return folder
     return land(rows, folder)
 

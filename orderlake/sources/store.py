@@ -19,6 +19,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,11 +29,13 @@ VERSION = "version"
 WHOLE = "__whole__"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds any readable file (listing only, no data is read)."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException:
+        return False
+    return True
 
 
 def new_tag(run_id: str) -> str:
@@ -54,7 +57,7 @@ class VersionedTable:
         return f"{self.root}/{COMMITS}"
 
     def exists(self) -> bool:
-        return _exists(self.spark, self.commits_path)
+        return path_exists(self.spark, self.commits_path)
 
     def current_versions(self) -> list[tuple[object, str]]:
         """(partition value, version tag) of every non-empty partition, latest commit wins."""
