@@ -93,7 +93,11 @@ class Curation:
 
     @cached_property
     def runs(self) -> DataFrame:
-        """batch_id, pipeline_run_id, _extracted_at, mode, run_seq (small: one row per batch)."""
+        """batch_id, pipeline_run_id, _extracted_at, mode, run_seq.
+
+        One row per batch: its size follows the capture cadence, not the data,
+        so it is broadcast into the joins with landed rows.
+        """
         return runs_of(self.manifest)
 
     @cached_property
@@ -106,7 +110,7 @@ class Curation:
     @cached_property
     def classified(self) -> DataFrame:
         """Every landed row with its run and verdict."""
-        return classify(self.changes.join(self.runs, "batch_id"))
+        return classify(self.changes.join(F.broadcast(self.runs), "batch_id"))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -119,10 +123,20 @@ class Curation:
         ``run_seq`` and ``first_seen_at`` (load time of the first accepting
         run) are kept for the merge; ``CURATED_COLUMNS`` is the stored form.
         """
-        latest = latest_per_key(self.accepted, RUN_COLUMNS + ["order_id"], DEDUP_ORDER)
-        rows = with_derived(latest).withColumn("_first_seen", F.col("_extracted_at"))
+        rows = with_derived(self._latest_per_run()).withColumn("_first_seen", F.col("_extracted_at"))
         return self._maybe_materialize(self._tag(rows), "curated")
 
+    def _latest_per_run(self) -> DataFrame:
+        """The latest accepted version per run and order, with the run's columns.
+
+        Grouped by (run_seq, order_id) only: the run's ids and load time depend
+        on run_seq and are attached afterwards from the small run table, which
+        keeps the sort keys of the aggregate narrow.
+        """
+        latest = latest_per_key(self.accepted, ["run_seq", "order_id"], DEDUP_ORDER)
+        run_cols = self.runs.select(*RUN_COLUMNS)
+        return latest.join(F.broadcast(run_cols), "run_seq")
+
     def _tag(self, rows: DataFrame) -> DataFrame:
         """record_type and first_seen_at from each order's earliest accepting run."""
         per_order = Window.partitionBy("order_id")
@@ -364,8 +378,7 @@ class ContinuedCuration(Curation):
 
     @cached_property
     def curated(self) -> DataFrame:
-        latest = latest_per_key(self.accepted, RUN_COLUMNS + ["order_id"], DEDUP_ORDER)
-        new = with_derived(latest).withColumn("_first_seen", F.col("_extracted_at"))
+        new = with_derived(self._latest_per_run()).withColumn("_first_seen", F.col("_extracted_at"))
         if self.stored_zone is None:
             return self._maybe_materialize(self._tag(new), "curated")
         base = self.stored_zone.select(

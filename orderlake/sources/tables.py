@@ -19,6 +19,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has task slots.
+
+    Parquet splits no finer than a row group, so a small file may arrive as
+    one partition and keep every later narrow step on one core. Large inputs
+    already have many splits and pass through unchanged, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The four order tables of one folder, read lazily."""
@@ -33,11 +46,11 @@ class Inputs:
 
     @property
     def source(self) -> DataFrame:
-        return read_table(self.spark, self.folder, SOURCE_TABLE)
+        return spread(read_table(self.spark, self.folder, SOURCE_TABLE))
 
     @property
     def changes(self) -> DataFrame:
-        return read_table(self.spark, self.folder, CHANGES_TABLE)
+        return spread(read_table(self.spark, self.folder, CHANGES_TABLE))
 
     @property
     def landed_lines(self) -> DataFrame:
