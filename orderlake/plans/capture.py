@@ -264,3 +264,33 @@ EXTRACT_WITH_LOOKBACK_SQL = """SELECT order_id, customer_id, product_id, quantit
   created_at, updated_at FROM shop_orders
 WHERE updated_at > coalesce((SELECT max(updated_at) FROM order_changes), TIMESTAMPTZ '2020-01-01 00:00:00+00')
   - INTERVAL 2 HOUR"""
+
+
+def _with_models(final: str) -> str:
+    from orderlake.plans.models import _with_models as wrap
+    return wrap(final)
+
+
+CHECK_FRESHNESS_SQL = _with_models("""SELECT newest AS newest_updated_at,
+  (epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(newest)) / 3600000000.0 AS age_hours,
+  CASE WHEN newest IS NULL THEN 'error'
+       WHEN (epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(newest)) / 3600000000.0 <= 25 THEN 'pass'
+       WHEN (epoch_us(TIMESTAMPTZ '2024-04-01 00:00:00+00') - epoch_us(newest)) / 3600000000.0 <= 49 THEN 'warn'
+       ELSE 'error' END AS freshness
+FROM (SELECT max(updated_at) AS newest FROM zone)""")
+
+RECONCILE_SOURCE_TO_FACT_SQL = _with_models("""SELECT * FROM (
+  SELECT coalesce(s.order_id, f.order_id) AS order_id,
+    CASE WHEN f.order_id IS NULL THEN 'missing_in_fact'
+         WHEN s.order_id IS NULL THEN 'missing_in_source'
+         WHEN f.updated_at IS NULL OR f.updated_at < s.updated_at THEN 'stale'
+         WHEN f.updated_at > s.updated_at THEN 'ahead'
+         WHEN NOT coalesce(s.customer_id = f.customer_id AND s.product_id = f.product_id
+                  AND s.quantity = f.quantity AND s.unit_price = f.unit_price
+                  AND CASE lower(trim(s.status, ' ')) WHEN 'complete' THEN 'completed'
+                        WHEN 'done' THEN 'completed' WHEN 'canceled' THEN 'cancelled'
+                        ELSE lower(trim(s.status, ' ')) END = f.status, false) THEN 'differs'
+    END AS state,
+    s.updated_at AS source_updated_at, f.updated_at AS fact_updated_at
+  FROM shop_orders s FULL OUTER JOIN fact f ON s.order_id = f.order_id)
+WHERE state IS NOT NULL""")

@@ -18,6 +18,7 @@ from orderlake.functions import amount, is_valid_status, is_weekend_day, normali
 from orderlake.operators.classify import classify
 from orderlake.operators.latest import latest_per_key
 from orderlake.operators.materialize import materialize
+from orderlake.operators.sizing import broadcast_if_small
 from orderlake.schemas import (
     CURATED_COLUMNS, INSERT, INVALID_STATUS, INVALID_VALUES, MISSING_ORDER_ID,
     QUARANTINE_COLUMNS, RUN_SUMMARY_COLUMNS, UPDATE,
@@ -95,10 +96,11 @@ class Curation:
     def runs(self) -> DataFrame:
         """batch_id, pipeline_run_id, _extracted_at, mode, run_seq.
 
-        One row per batch: its size follows the capture cadence, not the data,
-        so it is broadcast into the joins with landed rows.
+        One row per batch: its size follows the capture cadence, not the data.
+        It is broadcast into the joins with landed rows once a count of the
+        manifest's batches proves it small.
         """
-        return runs_of(self.manifest)
+        return broadcast_if_small(runs_of(self.manifest))
 
     @cached_property
     def present_runs(self) -> DataFrame:
@@ -110,7 +112,7 @@ class Curation:
     @cached_property
     def classified(self) -> DataFrame:
         """Every landed row with its run and verdict."""
-        return classify(self.changes.join(F.broadcast(self.runs), "batch_id"))
+        return classify(self.changes.join(self.runs, "batch_id"))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -135,7 +137,7 @@ class Curation:
         """
         latest = latest_per_key(self.accepted, ["run_seq", "order_id"], DEDUP_ORDER)
         run_cols = self.runs.select(*RUN_COLUMNS)
-        return latest.join(F.broadcast(run_cols), "run_seq")
+        return latest.join(run_cols, "run_seq")
 
     def _tag(self, rows: DataFrame) -> DataFrame:
         """record_type and first_seen_at from each order's earliest accepting run."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.operators.sizing import broadcast_if_small
 from orderlake.plans.curation import Curation
 from orderlake.schemas import RAW_FIELDS
 from orderlake.sources.landed import assign_batches, is_object_line, parse_lines
@@ -65,7 +66,7 @@ def process_pending(changes: DataFrame, lines: DataFrame, manifest: DataFrame) -
     """Curated rows of the pending runs, tagged against every earlier run."""
     curation = all_batches(changes, lines, manifest)
     pending = pending_batches(manifest).select("batch_id")
-    return curation.curated.join(F.broadcast(pending), "batch_id", "left_semi").select(
+    return curation.curated.join(broadcast_if_small(pending), "batch_id", "left_semi").select(
         *curation.curated_rows().columns)
 
 

@@ -241,13 +241,12 @@ class Quality:
 
 # DuckDB SQL stating the frozen per-run mart by brute force: the zone as of
 # every run is rebuilt from all curated rows up to that run, and checked.
-def _mart_sql() -> str:
+def _mart_ctes() -> str:
     from orderlake.functions.sql_text import half_up_ratio_sql
-    from orderlake.plans.curation import CURATION_CTES
 
     rate = half_up_ratio_sql("q.quarantine_rows * 100",
                              "coalesce(c.curated_rows, 0) + coalesce(q.quarantine_rows, 0)", 2)
-    return f"""WITH {CURATION_CTES},
+    return f"""
 present AS (SELECT * FROM runs WHERE batch_id IN (SELECT batch_id FROM order_changes)),
 as_of_run AS (SELECT p.run_seq AS as_of_seq, c.* EXCLUDE (run_seq), c.run_seq AS src
          FROM present p JOIN curated c ON c.run_seq <= p.run_seq),
@@ -271,7 +270,8 @@ q AS (SELECT run_seq, sum(n) AS quarantine_rows,
         coalesce(sum(n) FILTER (WHERE reason = 'invalid_quantity_or_price'), 0) AS iq,
         coalesce(sum(n) FILTER (WHERE reason = 'invalid_status'), 0) AS ist,
         arg_min(reason, (-n, reason)) AS top_reason
-      FROM reasons GROUP BY run_seq)
+      FROM reasons GROUP BY run_seq),
+mart AS (
 SELECT p.pipeline_run_id, CAST(p._extracted_at AT TIME ZONE 'UTC' AS DATE) AS run_date,
   p._extracted_at AS run_timestamp, coalesce(c.curated_rows, 0) AS curated_rows,
   CAST(coalesce(q.quarantine_rows, 0) AS BIGINT) AS quarantine_rows,
@@ -285,7 +285,76 @@ SELECT p.pipeline_run_id, CAST(p._extracted_at AT TIME ZONE 'UTC' AS DATE) AS ru
        ELSE 'duplicate' END AS top_rejection_reason,
   CASE WHEN coalesce(f.failing, 0) = 0 THEN 'passed' ELSE 'failed' END AS dbt_test_status
 FROM present p LEFT JOIN cur c ON c.run_seq = p.run_seq LEFT JOIN q ON q.run_seq = p.run_seq
-LEFT JOIN dups d ON d.run_seq = p.run_seq LEFT JOIN fails f ON f.run_seq = p.run_seq"""
+LEFT JOIN dups d ON d.run_seq = p.run_seq LEFT JOIN fails f ON f.run_seq = p.run_seq
+)"""
+
+
+def _with_mart(final: str) -> str:
+    from orderlake.plans.curation import CURATION_CTES
+    from orderlake.plans.models import MODEL_CTES
+
+    return f"WITH {CURATION_CTES},{MODEL_CTES},{_mart_ctes()}\n{final}"
 
 
-MART_DATA_QUALITY_SQL = _mart_sql()
+MART_DATA_QUALITY_SQL = _with_mart(f"SELECT {', '.join(MART_COLUMNS)} FROM mart")
+
+
+def _cdc_audit_sql() -> str:
+    from orderlake.functions.sql_text import half_up_ratio_sql
+
+    rate = half_up_ratio_sql("count(*) FILTER (WHERE f.is_update) * 100", "count(*)", 2)
+    return _with_mart(f"""SELECT f.pipeline_run_id, min(f.last_updated_at) AS run_date,
+  count(*) AS total_records, count(*) FILTER (WHERE f.is_insert) AS insert_count,
+  count(*) FILTER (WHERE f.is_update) AS update_count, {rate} AS update_rate_pct,
+  any_value(m.quarantine_rows) AS quarantine_rows, any_value(m.quarantine_rate_pct) AS quarantine_rate_pct,
+  any_value(m.dbt_test_status) AS dbt_test_status
+FROM fact f LEFT JOIN mart m ON m.pipeline_run_id = f.pipeline_run_id
+GROUP BY f.pipeline_run_id""")
+
+
+CDC_AUDIT_SQL = _cdc_audit_sql()
+
+
+def _checks_sql() -> str:
+    def nn(model: str, table: str, col: str) -> str:
+        return (f"SELECT '{model}' AS model, '{col}' AS column_name, 'not_null' AS test, "
+                f"count(*) FILTER (WHERE {col} IS NULL) AS failing_rows FROM {table}")
+
+    def uq(model: str, table: str, col: str) -> str:
+        return (f"SELECT '{model}', '{col}', 'unique', coalesce(sum(n) FILTER (WHERE n > 1), 0) "
+                f"FROM (SELECT {col}, count(*) AS n FROM {table} WHERE {col} IS NOT NULL GROUP BY {col})")
+
+    def av(model: str, table: str, col: str, values: tuple) -> str:
+        vals = ", ".join(f"'{v}'" for v in values)
+        return (f"SELECT '{model}', '{col}', 'accepted_values', "
+                f"count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN ({vals})) FROM {table}")
+
+    tables = {"stg_orders": "stg", "orders_enriched": "enriched", "orders_quality_flags": "flags",
+              "fact_orders": "fact", "dim_product": "products", "dim_date": "calendar",
+              "mart_data_quality": "mart"}
+    parts = []
+    for a in ASSERTIONS:
+        table = tables[a.model]
+        if a.test == "not_null":
+            parts.append(nn(a.model, table, a.column))
+        elif a.test == "unique":
+            parts.append(uq(a.model, table, a.column))
+        elif a.test == "accepted_values":
+            parts.append(av(a.model, table, a.column, ACCEPTED[a.column]))
+        elif a.test == "relationships":
+            parts.append("SELECT 'fact_orders', 'product_id', 'relationships', count(*) FROM fact f "
+                         "WHERE f.product_id IS NOT NULL AND NOT EXISTS "
+                         "(SELECT 1 FROM products p WHERE p.product_id = f.product_id)")
+        else:
+            parts.append("SELECT 'fact_orders', 'total_amount', 'amount_matches', count(*) FILTER "
+                         "(WHERE abs(total_amount - round(quantity * unit_price, 2)) > 0.01) FROM fact")
+    calendar = ("calendar AS (SELECT CAST(d AS DATE) AS date_id, dayofweek(d) IN (0, 6) AS is_weekend "
+                "FROM generate_series(DATE '2020-01-01', DATE '2025-03-30', INTERVAL 1 DAY) t(d))")
+    body = "\nUNION ALL ".join(parts)
+    return _with_mart(f""", {calendar}
+SELECT model, column_name, test, CAST(failing_rows AS BIGINT) AS failing_rows,
+  failing_rows = 0 AS passed
+FROM ({body}) t(model, column_name, test, failing_rows)""").replace(")\n, calendar", "),\ncalendar", 1)
+
+
+RUN_DATA_CHECKS_SQL = _checks_sql()

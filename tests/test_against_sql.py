@@ -41,6 +41,10 @@ CASES = {
     "repair_timestamps": capture.REPAIR_TIMESTAMPS_SQL,
     "missed_changes": capture.MISSED_CHANGES_SQL,
     "mart_data_quality": quality.MART_DATA_QUALITY_SQL,
+    "cdc_audit": quality.CDC_AUDIT_SQL,
+    "run_data_checks": quality.RUN_DATA_CHECKS_SQL,
+    "check_freshness": capture.CHECK_FRESHNESS_SQL,
+    "reconcile_source_to_fact": capture.RECONCILE_SOURCE_TO_FACT_SQL,
     "extract_full_load": capture.EXTRACT_FULL_LOAD_SQL,
     "extract_incremental": capture.EXTRACT_INCREMENTAL_SQL,
     "extract_with_lookback": capture.EXTRACT_WITH_LOOKBACK_SQL,
