@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions import amount, day_abbrev, is_weekend_day
-from orderlake.functions.money import AMOUNT_TYPE
 from orderlake.plans.curation import Curation
 from orderlake.schemas import (
     BUSINESS_KEY, CALENDAR_START, CURATED_COLUMNS, ENRICHED_COLUMNS, FACT_COLUMNS, INSERT,
@@ -205,12 +204,6 @@ class Models:
         return dim_date(self.curation.changes.sparkSession, self.as_of)
 
 
-__all__ = [
-    "AMOUNT_TYPE", "Models", "dim_date", "dim_product", "fact_from_flags", "group_sizes",
-    "orders_enriched", "orders_quality_flags", "product_category", "stg_orders",
-]
-
-
 # DuckDB SQL stating the modelled tables over the curation CTEs, used to test
 # the plans above.
 MODEL_CTES = """
