@@ -101,9 +101,13 @@ class VersionedTable:
             rows.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}={tag}")
             parts = [(WHOLE, tag)]
         else:
+            # Kept for the write and the listing of written partitions, so the
+            # rows are computed once.
+            rows = rows.persist()
             (rows.withColumn(VERSION, F.lit(tag))
              .write.mode("append").partitionBy(self.partition, VERSION).parquet(self.root))
             written = {r[0] for r in rows.select(self.partition).distinct().collect()}
+            rows.unpersist()
             parts = [(self._map_key(v), tag if v in written else None)
                      for v in set(touched or []) | written]
         self._commit(parts)
