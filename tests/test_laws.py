@@ -79,3 +79,16 @@ def test_freshness_thresholds(spark, sf001):
     for hours, label in ((24, "pass"), (26, "warn"), (50, "error")):
         at = (newest + dt.timedelta(hours=hours)).isoformat(sep=" ")
         assert check_freshness(zone, at).first().freshness == label
+
+
+def test_run_audit_agrees_with_summary_and_mart(spark, sf001):
+    audit = reports.run_audit(spark, sf001).collect()
+    summary = {r.pipeline_run_id: r for r in reports.run_summary(spark, sf001).collect()}
+    mart = {r.pipeline_run_id: r for r in reports.mart_data_quality(spark, sf001).collect()}
+    assert sorted(r.id for r in audit) == list(range(1, len(summary) + 1))
+    by_id = sorted(audit, key=lambda r: r.id)
+    assert [r.run_date for r in by_id] == sorted(r.run_date for r in by_id)
+    for r in audit:
+        assert r.curated_rows == summary[r.run_id].curated_rows
+        assert r.quarantine_rows == summary[r.run_id].quarantine_rows
+        assert r.dbt_test_status == mart[r.run_id].dbt_test_status
