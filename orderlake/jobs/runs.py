@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from orderlake.jobs.warehouse import RUN_LOG_SCHEMA, RunInfo, Warehouse, runs_in_order, utc
 from orderlake.plans.capture import next_watermark
 from orderlake.plans.curation import Curation
-from orderlake.plans.landing import landed_changes, pending_batches
+from orderlake.plans.landing import landed_changes, pending_batches, validate_landed_batches
 from orderlake.plans.models import Models
 from orderlake.plans.quality import Quality
 from orderlake.schemas import CURATED_COLUMNS, FACT_COLUMNS, RAW_FIELDS, RUN_SUMMARY_COLUMNS
@@ -117,18 +117,26 @@ def process_pending(wh: Warehouse, changes: DataFrame, lines: DataFrame,
     """Curate, in landed_at order, every batch whose last attempt failed or never ran.
 
     Rows come from the stored change rows of the batch, else from its landed
-    lines (malformed lines quarantine as missing_order_id). A batch is marked
-    processed (logged) only after all its writes; a rerun after a stop redoes
-    only the unfinished batches. Returns the run ids applied now.
+    lines (malformed lines quarantine as missing_order_id). A landed batch
+    first passes the gate; one without readable rows stops the recovery with
+    no writes for it or any later batch. Each batch is marked processed (a new
+    manifest attempt and the run log) only after all its writes; a rerun after
+    a stop redoes only the unfinished batches. Returns the run ids applied now.
     """
-    pending = {r["batch_id"] for r in pending_batches(manifest).select("batch_id").collect()}
+    states = pending_batches(manifest).select("batch_id", "final_status").collect()
+    pending = {r["batch_id"] for r in states}
+    gate = {r["batch_id"]: r["passed"]
+            for r in validate_landed_batches(lines, manifest).select("batch_id", "passed").collect()}
     rows = changes.select("batch_id", *RAW_FIELDS).unionByName(landed_changes(lines, manifest))
     applied = []
     for info in runs_in_order(manifest):
         if info.batch_id not in pending or wh.is_committed(info.run_id):
             continue
+        if gate.get(info.batch_id) is False:
+            break
         batch = rows.where(F.col("batch_id") == info.batch_id).drop("batch_id")
         wh.apply_run(batch, info)
+        wh.record_attempt(info, manifest, "processed")
         applied.append(info.run_id)
     return applied
 
