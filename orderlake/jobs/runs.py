@@ -35,7 +35,8 @@ def bootstrap(wh: Warehouse, changes: DataFrame, manifest: DataFrame, as_of: str
     wh.zone.publish(zone.select(*CURATED_COLUMNS), days, "bootstrap")
     fact = models.fact.select(*FACT_COLUMNS)
     wh.fact.publish(fact, days, "bootstrap")
-    wh._write_quarantine(curation.quarantined)
+    run_ids = [r[0] for r in curation.present_runs.select("pipeline_run_id").collect()]
+    wh._write_quarantine(curation.quarantined, run_ids)
     wh.dim_product.publish(models.dim_product, None, "bootstrap")
     wh.dim_date.publish(models.dim_date(), None, "bootstrap")
     quality.mart_data_quality().write.mode("append").parquet(wh.mart_path)

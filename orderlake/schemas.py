@@ -123,3 +123,11 @@ _TYPES = {
 # Stored schemas of the curated zone and the order fact.
 CURATED_SCHEMA = _struct([(c, _TYPES[c]) for c in CURATED_COLUMNS])
 FACT_SCHEMA = _struct([(c, _TYPES[c]) for c in FACT_COLUMNS])
+
+QUARANTINE_SCHEMA = _struct([
+    ("pipeline_run_id", T.StringType()), ("order_id", T.StringType()),
+    ("customer_id", T.StringType()), ("product_id", T.StringType()),
+    ("quantity", T.IntegerType()), ("unit_price", T.DoubleType()), ("status", T.StringType()),
+    ("created_at", T.TimestampType()), ("updated_at", T.TimestampType()),
+    ("rejection_reason", T.StringType()), ("order_date", T.DateType()),
+])
