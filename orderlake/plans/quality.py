@@ -358,3 +358,41 @@ FROM ({body}) t(model, column_name, test, failing_rows)""").replace(")\n, calend
 
 
 RUN_DATA_CHECKS_SQL = _checks_sql()
+
+
+def order_version_history(curation: Curation) -> DataFrame:
+    """Each order's stored versions with the runs during which each was current.
+
+    One row per (order, version): the run that wrote the version, its status
+    and change time, the run and load time from which it was current, and the
+    run and load time at which a newer version replaced it (null while
+    current). A late older version that leaves the stored row in place does
+    not start a new row. The window runs over one row per order and run.
+    """
+    from pyspark.sql import Window
+
+    cur = curation.curated.withColumn("_earlier", -F.col("run_seq"))
+    states = version_intervals(cur, "order_id", "run_seq", ["updated_at", "_earlier"],
+                               ["pipeline_run_id", "status", "updated_at", "_extracted_at"])
+    by_order = Window.partitionBy("order_id").orderBy("valid_from")
+    marked = states.withColumn(
+        "_new", F.coalesce(F.lag("pipeline_run_id").over(by_order) != F.col("pipeline_run_id"),
+                           F.lit(True)).cast("int"))
+    grouped = marked.withColumn("_version", F.sum("_new").over(
+        by_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # Every row of a version group holds the same stored row, so min() just picks it.
+    versions = grouped.groupBy("order_id", "_version").agg(
+        F.min("pipeline_run_id").alias("pipeline_run_id"),
+        F.min("status").alias("status"),
+        F.min("updated_at").alias("updated_at"),
+        F.min("valid_from").alias("_from"),
+        F.max(F.coalesce("valid_to", F.lit(1 << 62))).alias("_to"),
+    )
+    runs = curation.runs.select("run_seq", "pipeline_run_id", "_extracted_at")
+    start = runs.select(F.col("run_seq").alias("_from"), F.col("pipeline_run_id").alias("current_from_run"),
+                        F.col("_extracted_at").alias("current_from"))
+    end = runs.select(F.col("run_seq").alias("_to"), F.col("pipeline_run_id").alias("replaced_by_run"),
+                      F.col("_extracted_at").alias("replaced_at"))
+    return (versions.join(start, "_from").join(end, "_to", "left")
+            .select("order_id", "pipeline_run_id", "status", "updated_at", "current_from_run",
+                    "current_from", "replaced_by_run", "replaced_at"))

@@ -344,3 +344,10 @@ def evolve_fact_schema(spark: SparkSession, folder: str) -> DataFrame:
     incoming = merged.join(stored.select("order_id", "updated_at"), ["order_id", "updated_at"],
                            "left_anti").join(extra, ["order_id", "updated_at"], "left")
     return evolve.merge_evolving(stored, incoming, "order_id", "updated_at")
+
+
+def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's stored versions and the runs during which each was current."""
+    from orderlake.plans.quality import order_version_history as history
+
+    return history(_curation(spark, folder))
