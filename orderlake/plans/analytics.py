@@ -482,3 +482,24 @@ QUARANTINE_BREAKDOWN_PER_RUN_SQL = _sql(f"""SELECT pipeline_run_id, rejection_re
   CAST(row_number() OVER (PARTITION BY pipeline_run_id ORDER BY rows DESC, rejection_reason)
        AS INTEGER) AS reason_rank
 FROM (SELECT pipeline_run_id, rejection_reason, count(*) AS rows FROM quarantined GROUP BY 1, 2)""")
+
+
+def run_rejection_trend(mart: DataFrame, window_runs: int = 7,
+                        jump_points: float = 5.0) -> DataFrame:
+    """Each run's quarantine rate against the mean rate of the previous runs.
+
+    ``prev_avg_rate_pct`` is the mean over up to ``window_runs`` earlier runs
+    (null for the first run); ``flagged`` marks a rate more than
+    ``jump_points`` percentage points above that mean. The window runs over
+    one row per run.
+    """
+    earlier = Window.orderBy("run_timestamp", "pipeline_run_id").rowsBetween(-window_runs, -1)
+    avg_prev = F.avg("quarantine_rate_pct").over(earlier)
+    with_prev = mart.select("pipeline_run_id", "run_timestamp", "total_rows", "quarantine_rows",
+                            "quarantine_rate_pct", avg_prev.alias("prev_avg_rate_pct"))
+    jump = F.col("quarantine_rate_pct") - F.col("prev_avg_rate_pct")
+    return with_prev.select(
+        "pipeline_run_id", "run_timestamp", "total_rows", "quarantine_rows", "quarantine_rate_pct",
+        "prev_avg_rate_pct", jump.alias("jump_pct_points"),
+        F.coalesce(jump > F.lit(jump_points), F.lit(False)).alias("flagged"),
+    )

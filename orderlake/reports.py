@@ -351,3 +351,8 @@ def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
     from orderlake.plans.quality import order_version_history as history
 
     return history(_curation(spark, folder))
+
+
+def run_rejection_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's quarantine rate against the mean of the previous seven runs."""
+    return analytics.run_rejection_trend(_quality(spark, folder).mart_data_quality())

@@ -92,3 +92,17 @@ def test_run_audit_agrees_with_summary_and_mart(spark, sf001):
         assert r.curated_rows == summary[r.run_id].curated_rows
         assert r.quarantine_rows == summary[r.run_id].quarantine_rows
         assert r.dbt_test_status == mart[r.run_id].dbt_test_status
+
+
+def test_rejection_trend_matches_a_running_mean(spark, sf001):
+    trend = sorted(reports.run_rejection_trend(spark, sf001).collect(),
+                   key=lambda r: (r.run_timestamp, r.pipeline_run_id))
+    rates = [r.quarantine_rate_pct for r in trend]
+    for n, r in enumerate(trend):
+        prev = rates[max(0, n - 7):n]
+        if not prev:
+            assert r.prev_avg_rate_pct is None and r.flagged is False
+            continue
+        mean = sum(prev) / len(prev)
+        assert math.isclose(r.prev_avg_rate_pct, mean, rel_tol=1e-9)
+        assert r.flagged == (r.quarantine_rate_pct - mean > 5.0)
