@@ -130,8 +130,9 @@ def process_pending(wh: Warehouse, changes: DataFrame, lines: DataFrame,
             for r in validate_landed_batches(lines, manifest).select("batch_id", "passed").collect()}
     rows = changes.select("batch_id", *RAW_FIELDS).unionByName(landed_changes(lines, manifest))
     applied = []
+    done = wh.committed_ids()
     for info in runs_in_order(manifest):
-        if info.batch_id not in pending or wh.is_committed(info.run_id):
+        if info.batch_id not in pending or info.run_id in done:
             continue
         if gate.get(info.batch_id) is False:
             break
