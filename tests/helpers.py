@@ -1,4 +1,4 @@
-"""Small tables built by the tests."""
+"""Small tables built by the tests; every row in them is made up."""
 
 from __future__ import annotations
 
