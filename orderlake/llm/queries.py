@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontaminate import find_contamination
+from orderlake.llm.main_text import extract_main_text
 from orderlake.llm.pieces import encode_pieces
 from orderlake.llm.quality import judge_documents
 from orderlake.llm.secrets import BASE_KINDS, scan_secrets
+from orderlake.llm.simhash import near_duplicates
 from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.llm.tokens import count_tokens
+from orderlake.llm.toxicity import fit, score_toxicity
 from orderlake.llm.warc import read_archives, write_archives
 from orderlake.sources.tables import read_table
 
@@ -73,3 +76,22 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as deduplicated web archives and list the records as read back."""
     written = write_archives(read_table(spark, folder, "pages"))
     return read_archives(*written).drop("url")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of each document and the component of near copies it belongs to."""
+    found = near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, max_bits=4)
+    return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Article text of each page without its menus, adverts and other surroundings."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document. A fifth of the documents is held out from training."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, folder, "documents")
+    model = fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
