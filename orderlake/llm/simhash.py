@@ -116,6 +116,8 @@ def _linker(max_bits: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []  # the last list may go on in the next batch
         for batch in batches:
+            if not len(batch):
+                continue
             held.append(batch)
             keys = [c for c in batch.columns if c != "fingerprint"]
             last = batch[keys].iloc[-1]
