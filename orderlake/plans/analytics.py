@@ -276,28 +276,18 @@ def fulfillment_days_quantiles(fact: DataFrame, dim_product: DataFrame,
                           F.col("_q")[1].cast("int").alias("p90_days"))
 
 
-def approx_customer_reach_by_product(fact: DataFrame, rsd: float = 0.01,
-                                     exact_below: int = 10_000) -> DataFrame:
+def approx_customer_reach_by_product(fact: DataFrame, log_buckets: int = 14) -> DataFrame:
     """Approximate distinct buying customers per product, capped by orders.
 
-    Large products use a HyperLogLog++ sketch (relative standard error
-    ``rsd``; 5% is five standard errors). In a small product a single hash
-    collision already exceeds 5%, so products with fewer than ``exact_below``
-    orders are counted exactly; together those rows are few, so the exact
-    pass over (product, customer) pairs stays cheap.
+    One sketch per product, whatever its size; with ``2 ** log_buckets`` buckets its relative
+    error is below 1%, and small sets are counted almost exactly.
     """
     live = fact.where(not_cancelled() & F.col("product_id").isNotNull()
                       & F.col("customer_id").isNotNull())
-    per_product = live.groupBy("product_id").agg(
+    return live.groupBy("product_id").agg(
         F.count("*").alias("orders"),
-        F.approx_count_distinct("customer_id", rsd).alias("_approx"),
-    )
-    small = per_product.where(F.col("orders") < exact_below).select("product_id")
-    exact = (live.join(small, "product_id", "left_semi").select("product_id", "customer_id")
-             .distinct().groupBy("product_id").agg(F.count("*").alias("_exact")))
-    return per_product.join(exact, "product_id", "left").select(
-        "product_id", "orders",
-        F.least(F.coalesce(F.col("_exact"), F.col("_approx")), F.col("orders")).alias("customers_approx"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_buckets)).alias("_customers"),
+    ).select("product_id", "orders", F.least("_customers", "orders").alias("customers_approx"))
 
 
 def duplicate_groups(fact: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.ratios import quotient
 from orderlake.functions import amount, day_abbrev, is_weekend_day
 from orderlake.plans.curation import Curation
 from orderlake.schemas import (
@@ -111,7 +112,7 @@ def dim_product(enriched: DataFrame) -> DataFrame:
     stats = enriched.groupBy("product_id").agg(
         F.count("order_id").alias("total_orders"),
         F.round(F.sum("total_amount"), 2).cast(money).alias("total_revenue"),
-        F.round(F.avg("unit_price"), 2).cast(money).alias("avg_unit_price"),
+        quotient(F.sum("unit_price"), F.count("unit_price")).alias("avg_unit_price"),
         F.min("unit_price").alias("min_unit_price"),
         F.max("unit_price").alias("max_unit_price"),
         F.min("order_date").alias("first_order_date"),

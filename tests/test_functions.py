@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions import (
     hour_boundaries_between, is_valid_status, normalize_status, parse_id, to_cents,
 )
+from orderlake.functions.ratios import percent, quotient
 from orderlake.plans.analytics import customer_segment
 from orderlake.plans.models import product_category
 
@@ -65,3 +66,12 @@ def test_customer_segments_by_order_count(spark):
     got = [r[0] for r in df.select(customer_segment(F.col("n"))).collect()]
     assert got == ["1 order (one-time)", "2-3 orders (occasional)", "4-7 orders (regular)",
                    "4-7 orders (regular)", "8+ orders (loyal)"]
+
+
+def test_quotients_are_rounded_once(spark):
+    rows = [(1, 20001), (1, 800), (-1, 800), (1, 3), (5, 0), (2, 3)]
+    table = spark.createDataFrame(rows, "part bigint, whole bigint")
+    got = [r[0] for r in table.select(percent(F.col("part"), F.col("whole"))).collect()]
+    assert got == [0.0, 0.13, -0.13, 33.33, None, 66.67]
+    mean = spark.sql("SELECT cast(5000 * 1.01 + 5001 * 1.00 as decimal(20,2)) AS total, 10001 AS n")
+    assert str(mean.select(quotient(F.col("total"), F.col("n"))).first()[0]) == "1.00"
