@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.jobs.warehouse import RUN_LOG_SCHEMA, RunInfo, Warehouse, runs_in_order, utc
+from orderlake.jobs.warehouse import (
+    RUN_LOG_SCHEMA, ZONE_SCHEMA, RunInfo, Warehouse, runs_in_order, utc,
+)
 from orderlake.plans.capture import next_watermark
 from orderlake.plans.curation import Curation
 from orderlake.plans.landing import landed_changes, pending_batches, validate_landed_batches
 from orderlake.plans.models import Models
 from orderlake.plans.quality import Quality
-from orderlake.schemas import CURATED_COLUMNS, FACT_COLUMNS, RAW_FIELDS, RUN_SUMMARY_COLUMNS
+from orderlake.schemas import FACT_COLUMNS, RAW_FIELDS, RUN_SUMMARY_COLUMNS
 from orderlake.sources.extract import (
-    as_source_types, batch_folder, batch_id_for, extract_changed, extract_full, initial_mark,
+    batch_folder, batch_id_for, extract_changed, extract_full, initial_mark,
     land, read_landed,
 )
 from orderlake.sources.store import path_exists
@@ -30,27 +33,25 @@ def bootstrap(wh: Warehouse, changes: DataFrame, manifest: DataFrame, as_of: str
     curation = Curation(changes, manifest, materialize=("curated", "zone"))
     models = Models(curation, as_of)
     quality = Quality(models)
-    zone = curation.zone()
-    days = [r[0] for r in zone.select("order_date").distinct().collect()]
-    wh.zone.publish(zone.select(*CURATED_COLUMNS), days, "bootstrap")
-    fact = models.fact.select(*FACT_COLUMNS)
-    wh.fact.publish(fact, days, "bootstrap")
+    change = uuid.uuid4().hex
+    first_runs = curation.runs.select(F.col("run_seq").alias("first_seq"),
+                                      F.col("pipeline_run_id").alias("first_run_id"))
+    zone = curation.zone_with_history.join(first_runs, "first_seq")
+    wh.zone.publish(zone.select(*ZONE_SCHEMA.fieldNames()), None, change)
+    wh.fact.publish(models.fact.select(*FACT_COLUMNS), None, change)
     run_ids = [r[0] for r in curation.present_runs.select("pipeline_run_id").collect()]
-    wh._write_quarantine(curation.quarantined, run_ids)
-    wh.dim_product.publish(models.dim_product, None, "bootstrap")
-    wh.dim_date.publish(models.dim_date(), None, "bootstrap")
-    quality.mart_data_quality().write.mode("append").parquet(wh.mart_path)
-    audit = quality.run_audit()
-    audit.write.mode("append").parquet(wh.audit_path)
-    (audit.write.mode("append").partitionBy("run_date")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx").json(wh.audit_json_path))
-    curation.run_summary().write.mode("append").parquet(wh.summary_path)
+    wh.quarantine_store.publish(curation.quarantined, run_ids, change)
+    wh.dim_product.publish(models.dim_product, None, change)
+    wh.dim_date.publish(models.dim_date(), None, change)
+    wh.append(quality.mart_data_quality(), wh.mart_path, change)
+    wh.append_audit(quality.run_audit(), change)
+    wh.append(curation.run_summary(), wh.summary_path, change)
     marks = next_watermark(changes, manifest).join(
         curation.runs.select("batch_id", "pipeline_run_id", "_extracted_at"), "batch_id")
     log = marks.select(F.col("pipeline_run_id").alias("run_id"), "batch_id",
                        F.col("_extracted_at").alias("landed_at"),
                        F.col("mark_after").alias("mark"),
-                       F.col("_extracted_at").alias("committed_at"))
+                       F.col("_extracted_at").alias("committed_at"), F.lit(change).alias("change"))
     log.select(*RUN_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(wh.runs_path)
 
 
@@ -141,8 +142,3 @@ def process_pending(wh: Warehouse, changes: DataFrame, lines: DataFrame,
         wh.record_attempt(info, manifest, "processed")
         applied.append(info.run_id)
     return applied
-
-
-def landed_as_source(spark: SparkSession, folder: str) -> DataFrame:
-    """A landed batch read back and typed as the source table."""
-    return as_source_types(read_landed(spark, folder))

@@ -1,0 +1,16 @@
+"""Joins that treat nulls as equal."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def semi_join_null_safe(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``columns`` occur in ``keys``; a null matches a null."""
+    renamed = keys.select(*[F.col(c).alias(f"_key_{c}") for c in columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in columns])
+    return rows.join(renamed, same, "left_semi")

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from orderlake.functions import amount, is_valid_status, is_weekend_day, normalize_status, to_cents
 from orderlake.operators.classify import classify
 from orderlake.operators.latest import latest_per_key
+from orderlake.operators.joins import semi_join_null_safe
 from orderlake.operators.materialize import materialize
 from orderlake.operators.sizing import broadcast_if_small
 from orderlake.schemas import (
-    CURATED_COLUMNS, INSERT, INVALID_STATUS, INVALID_VALUES, MISSING_ORDER_ID,
+    BUSINESS_KEY, CURATED_COLUMNS, INSERT, INVALID_STATUS, INVALID_VALUES, MISSING_ORDER_ID,
     QUARANTINE_COLUMNS, RUN_SUMMARY_COLUMNS, UPDATE,
 )
 from orderlake.sources.runs import runs_of
@@ -168,6 +169,10 @@ class Curation:
         )
         return with_derived(tag_by_first_run(kept)).select(*CURATED_COLUMNS)
 
+    def ranked(self) -> DataFrame:
+        """Curated rows with ``_earlier``, greater for earlier runs: it settles equal change times."""
+        return self.curated.withColumn("_earlier", -F.col("run_seq"))
+
     @cached_property
     def zone_with_history(self) -> DataFrame:
         """The merged zone: one row per order, the latest version of all runs.
@@ -175,7 +180,7 @@ class Curation:
         Newest updated_at wins (null lowest); on a tie the row of the earliest
         run stays. Also keeps run_seq and first_seen_at for the order fact.
         """
-        ranked = self.curated.withColumn("_earlier", -F.col("run_seq"))
+        ranked = self.ranked()
         rest = [c for c in ranked.columns if c not in ("order_id", "updated_at", "_earlier")]
         zone = latest_per_key(ranked, ["order_id"], ["updated_at", "_earlier"], rest)
         return self._maybe_materialize(zone.drop("_earlier"), "zone")
@@ -365,39 +370,60 @@ FROM inputs i LEFT JOIN kept k ON i.pipeline_run_id = k.pipeline_run_id"""
 
 
 class ContinuedCuration(Curation):
-    """New runs curated on top of a stored zone.
+    """New runs curated on top of a stored zone, reading only the stored rows they can affect.
 
-    The stored zone enters as run 0 (``run_seq`` 0, its stored record type
-    and first load time), so tagging, merging and every as-of measure treat
-    the new runs exactly as if all runs had been curated together.
+    ``stored_zone`` holds the curated columns with ``first_seen_at`` and ``first_run_id``. Its
+    related rows enter as run 0. Runs are ordered by load time, so a run recovered after later
+    ones is tagged and merged as if it had come in its place. A run that is applied again
+    replaces the rows it stored before.
     """
 
-    def __init__(self, changes: DataFrame, manifest: DataFrame, stored_zone: DataFrame | None,
-                 stored_first_seen: DataFrame | None, materialize: tuple[str, ...] = ()):
-        super().__init__(changes, manifest, materialize)
+    def __init__(self, changes: DataFrame, manifest: DataFrame, stored_zone: DataFrame | None):
+        super().__init__(changes, manifest, ("curated",))
         self.stored_zone = stored_zone
-        self.stored_first_seen = stored_first_seen
 
     @cached_property
-    def curated(self) -> DataFrame:
-        new = with_derived(self._latest_per_run()).withColumn("_first_seen", F.col("_extracted_at"))
+    def new_rows(self) -> DataFrame:
+        """The latest accepted version per new run and order."""
+        return materialize(with_derived(self._latest_per_run()), "new-rows")
+
+    @cached_property
+    def related(self) -> DataFrame | None:
+        """Stored rows of the new rows' orders, and all that share an old or new business key."""
         if self.stored_zone is None:
-            return self._maybe_materialize(self._tag(new), "curated")
-        base = self.stored_zone.select(
-            F.lit(0).alias("run_seq"), F.lit(None).cast("string").alias("batch_id"),
-            *[c for c in CURATED_COLUMNS if c != "record_type"],
-            F.col("record_type").alias("_stored_type"))
-        if self.stored_first_seen is not None:
-            base = base.join(self.stored_first_seen.select(
-                "order_id", F.col("first_seen_at").alias("_first_seen")), "order_id", "left")
-        else:
-            base = base.withColumn("_first_seen", F.col("_extracted_at"))
-        rows = base.unionByName(new.withColumn("_stored_type", F.lit(None).cast("string")))
-        tagged = self._tag(rows)
-        tagged = tagged.withColumn("record_type", F.coalesce("_stored_type", "record_type")) \
-            .drop("_stored_type")
-        return self._maybe_materialize(tagged, "curated")
-
-    def new_curated(self) -> DataFrame:
-        """The curated rows of the new runs only."""
-        return self.curated.where(F.col("run_seq") > 0)
+            return None
+        own = self.stored_zone.join(self.new_rows.select("order_id"), "order_id", "left_semi")
+        keys = own.select(*BUSINESS_KEY).unionByName(self.new_rows.select(*BUSINESS_KEY)).distinct()
+        return materialize(semi_join_null_safe(self.stored_zone, keys, BUSINESS_KEY), "related")
+
+    @cached_property
+    def curated(self) -> DataFrame:
+        rows = self.new_rows.select("*", F.col("_extracted_at").alias("_first_seen"),
+                                    F.col("pipeline_run_id").alias("_first_run"))
+        if self.related is not None:
+            rows = rows.unionByName(self.related.select(
+                F.lit(0).alias("run_seq"), F.lit(None).cast("string").alias("batch_id"),
+                *[c for c in CURATED_COLUMNS if c != "record_type"],
+                F.col("first_seen_at").alias("_first_seen"), F.col("first_run_id").alias("_first_run")))
+        first = F.min(F.struct("_first_seen", "run_seq", "_first_run")).over(Window.partitionBy("order_id"))
+        tagged = rows.withColumn("_first", first).select(
+            *[c for c in rows.columns if c not in ("_first_seen", "_first_run")],
+            F.col("_first._first_seen").alias("first_seen_at"),
+            F.col("_first._first_run").alias("first_run_id"),
+            F.when(F.col("pipeline_run_id") == F.col("_first._first_run"), F.lit(INSERT))
+            .otherwise(F.lit(UPDATE)).alias("record_type"))
+        applied = self.runs.select("pipeline_run_id", F.col("run_seq").alias("_applied_as"))
+        kept = tagged.join(applied, "pipeline_run_id", "left").where(
+            F.col("_applied_as").isNull() | (F.col("_applied_as") == F.col("run_seq")))
+        return self._maybe_materialize(kept.drop("_applied_as"), "curated")
+
+    def ranked(self) -> DataFrame:
+        by_load_time = F.struct((-F.unix_micros("_extracted_at")).alias("load"),
+                                (-F.col("run_seq")).alias("run"))
+        return self.curated.withColumn("_earlier", by_load_time)
+
+    def current_orders(self) -> DataFrame:
+        """The zone rows, after the new runs, of every order that is new, changed or related."""
+        rest = [c for c in CURATED_COLUMNS if c not in ("order_id", "updated_at")]
+        return latest_per_key(self.ranked(), ["order_id"], ["updated_at", "_earlier"],
+                              [*rest, "first_seen_at", "first_run_id"]).drop("_earlier")

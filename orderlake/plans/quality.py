@@ -116,20 +116,37 @@ def evaluate_assertions(tables: dict[str, DataFrame]) -> DataFrame:
                       (F.col("failing_rows") == 0).alias("passed"))
 
 
+def row_measures(rows: DataFrame) -> dict[str, Column]:
+    """A 0/1 failure measure per row-local assertion on the order tables."""
+    flags = {f"m{i}": row_failure(a) for i, a in enumerate(ASSERTIONS)
+             if a.model in ("stg_orders", "orders_enriched", "fact_orders") and a.column in rows.columns}
+    return {name: flag.cast("int") for name, flag in flags.items() if flag is not None}
+
+
+def count_row_failures(zone: DataFrame) -> int:
+    """Row-local assertion failures over zone rows."""
+    rows = orders_enriched(stg_orders(zone))
+    total = sum(row_measures(rows).values(), F.lit(0))
+    return rows.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0]
+
+
 class Quality:
-    """Checks, mart and audit over one ``Models``."""
+    """Checks, mart and audit over one ``Models``.
+
+    ``other_failures`` counts row failures in stored orders that the curation does not hold.
+    """
 
-    def __init__(self, models: Models):
+    def __init__(self, models: Models, other_failures: int = 0):
         self.models = models
+        self.other_failures = other_failures
         self.curation: Curation = models.curation
 
     # ---- per-run state -------------------------------------------------
     @cached_property
     def intervals(self) -> DataFrame:
         """Each order's zone row after every run that curated it, with its run interval."""
-        cur = self.curation.curated.withColumn("_earlier", -F.col("run_seq"))
         cols = [c for c in CURATED_COLUMNS if c != "order_id"]
-        return version_intervals(cur, "order_id", "run_seq", ["updated_at", "_earlier"], cols)
+        return version_intervals(self.curation.ranked(), "order_id", "run_seq", ["updated_at", "_earlier"], cols)
 
     @cached_property
     def run_status(self) -> DataFrame:
@@ -143,14 +160,9 @@ class Quality:
         """
         spans = ("valid_from", "valid_to")
         rows = orders_enriched(stg_orders(self.intervals, spans), spans)
-        measures: dict[str, Column] = {}
-        for i, a in enumerate(ASSERTIONS):
-            if a.model in ("stg_orders", "orders_enriched", "fact_orders"):
-                flag = row_failure(a)
-                if flag is not None and a.column in rows.columns:
-                    measures[f"m{i}"] = flag.cast("int")
+        measures = row_measures(rows)
         totals = running_totals(rows, self.curation.present_runs, "run_seq", measures)
-        failing = sum((F.col(n) for n in measures), F.lit(0))
+        failing = sum((F.col(n) for n in measures), F.lit(self.other_failures))
         return totals.select(
             "run_seq", failing.alias("failing"),
             F.when(failing == 0, F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("dbt_test_status"))

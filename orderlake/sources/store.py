@@ -4,19 +4,23 @@ A partitioned table keeps every version of a partition it ever wrote under
 ``<root>/<partition>=<value>/version=<run tag>/`` and a small commit map,
 ``<root>/_commits``, naming the current version of each partition value. A
 run appends the partitions it rewrote under its own tag, then appends one
-map row per touched partition: readers see the run whole or not at all, a
+map row per touched partition: readers see the commit whole or not at all, a
 retry under a new tag leaves earlier files untouched, and a partition that
 becomes empty is mapped to no version. The map has one row per partition
 value and commit, so it grows with days and runs, never with rows.
 
-Unpartitioned tables (dimensions, marts, logs) are written whole per commit
-under ``<root>/version=<tag>/`` with the same commit map.
+Unpartitioned tables (dimensions) are written whole per commit under
+``<root>/version=<tag>/`` with the same commit map.
+
+Several tables change together when they share ``logged``, a function naming
+the finished changes: a commit counts only once its change is among them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -38,12 +42,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def new_tag(run_id: str) -> str:
-    """A version tag unique to one attempt of one run."""
-    clean = "".join(ch if ch.isalnum() else "_" for ch in run_id)[:60]
+def new_tag(change: str) -> str:
+    """A version tag unique to one attempt of one change."""
+    clean = "".join(ch if ch.isalnum() else "_" for ch in change)
     return f"{clean}-{uuid.uuid4().hex[:8]}"
 
 
+# Characters that Spark writes as %XX in the folder names of partition values.
+ESCAPED = {*map(chr, range(1, 32)), *"\"#%'*/:=?\\{[]^\x7f"}
+
+
+def partition_folder(value: object) -> str:
+    """The folder name Spark gives a partition value."""
+    if value is None or value == "":
+        return "__HIVE_DEFAULT_PARTITION__"
+    return "".join(f"%{ord(ch):02X}" if ch in ESCAPED else ch for ch in str(value))
+
+
 @dataclass
 class VersionedTable:
     """A Parquet table published by commit map; ``partition`` may be None."""
@@ -51,6 +66,7 @@ class VersionedTable:
     spark: SparkSession
     root: str
     partition: str | None = None
+    logged: Callable[[], set[str]] | None = None
 
     @property
     def commits_path(self) -> str:
@@ -59,25 +75,30 @@ class VersionedTable:
     def exists(self) -> bool:
         return path_exists(self.spark, self.commits_path)
 
-    def current_versions(self) -> list[tuple[object, str]]:
+    def current_versions(self, also: str | None = None) -> list[tuple[object, str]]:
         """(partition value, version tag) of every non-empty partition, latest commit wins."""
         if not self.exists():
             return []
         log = self.spark.read.parquet(self.commits_path)
+        if self.logged is not None:
+            log = log.where(F.col("change").isin([*self.logged(), also or ""]))
         latest = log.groupBy("part").agg(F.max_by("tag", F.struct("committed_at", "seq")).alias("tag"))
         return [(r["part"], r["tag"]) for r in latest.where(F.col("tag").isNotNull()).collect()]
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        """The current rows, or None when nothing was ever committed."""
+    def read(self, schema: T.StructType | None = None, also: str | None = None) -> DataFrame | None:
+        """The current rows, or None when nothing was ever committed.
+
+        ``also`` names a change that is not logged yet but counts for this reader.
+        """
         if not self.exists():
             return None
-        versions = self.current_versions()
+        versions = self.current_versions(also)
         if not versions:
             return self.spark.createDataFrame([], schema) if schema is not None else None
         if self.partition is None:
             tag = versions[0][1]
             return self.spark.read.parquet(f"{self.root}/{VERSION}={tag}")
-        paths = [f"{self.root}/{self.partition}={self._dir_value(v)}/{VERSION}={t}"
+        paths = [f"{self.root}/{self.partition}={partition_folder(v)}/{VERSION}={t}"
                  for v, t in versions]
         reader = self.spark.read.option("basePath", self.root)
         if schema is not None:
@@ -85,18 +106,14 @@ class VersionedTable:
                                                  T.StructField(VERSION, T.StringType())]))
         return reader.parquet(*paths).drop(VERSION)
 
-    @staticmethod
-    def _dir_value(value: object) -> str:
-        return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
-
-    def publish(self, rows: DataFrame, touched: list[object] | None, run_id: str) -> str:
+    def publish(self, rows: DataFrame, touched: list[object] | None, change: str) -> str:
         """Write ``rows`` as the new content of the ``touched`` partitions and commit.
 
-        ``touched`` lists partition values rewritten by this run; values with
+        ``touched`` lists partition values rewritten by this change; values with
         no rows in ``rows`` become empty. For unpartitioned tables ``rows`` is
         the whole new table and ``touched`` is ignored.
         """
-        tag = new_tag(run_id)
+        tag = new_tag(change)
         if self.partition is None:
             rows.write.mode("errorifexists").parquet(f"{self.root}/{VERSION}={tag}")
             parts = [(WHOLE, tag)]
@@ -110,19 +127,20 @@ class VersionedTable:
             rows.unpersist()
             parts = [(self._map_key(v), tag if v in written else None)
                      for v in set(touched or []) | written]
-        self._commit(parts)
+        self._commit(parts, change)
         return tag
 
     @staticmethod
     def _map_key(value: object) -> str | None:
         return None if value is None else str(value)
 
-    def _commit(self, parts: list[tuple[str | None, str | None]]) -> None:
+    def _commit(self, parts: list[tuple[str | None, str | None]], change: str) -> None:
         schema = T.StructType([T.StructField("part", T.StringType()),
                                T.StructField("tag", T.StringType()),
                                T.StructField("committed_at", T.TimestampType()),
-                               T.StructField("seq", T.StringType())])
+                               T.StructField("seq", T.StringType()),
+                               T.StructField("change", T.StringType())])
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         seq = uuid.uuid4().hex
-        log = self.spark.createDataFrame([(p, t, now, seq) for p, t in parts], schema)
+        log = self.spark.createDataFrame([(p, t, now, seq, change) for p, t in parts], schema)
         log.coalesce(1).write.mode("append").parquet(self.commits_path)
