@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import hour_boundaries_between, week_start
-from orderlake.functions.ratios import percent
-from orderlake.operators.sizing import broadcast_if_small
+from orderlake.functions.ratios import percent, quotient
 from orderlake.schemas import BUSINESS_KEY, CUSTOMER_SEGMENTS, LIFECYCLE_ORDER
 
 DEFAULT_AS_OF = "2024-03-31"
@@ -71,15 +70,13 @@ def top_products(fact: DataFrame, dim_product: DataFrame, k: int = 10) -> DataFr
     The share is taken over all joined products, before the limit; ties at
     the limit go to the smaller product id.
     """
-    sold = fact.where(not_cancelled()).join(dim_product.select("product_id", "product_category"),
-                                            "product_id")
-    per_product = sold.groupBy("product_id", "product_category").agg(
+    per_product = fact.where(not_cancelled()).groupBy("product_id").agg(
         F.count("order_id").alias("total_orders"),
         F.sum("quantity").cast("bigint").alias("total_units_sold"),
         F.sum("total_amount").alias("_revenue"),
         mean_of("unit_price").alias("_avg_price"),
-    )
-    grand = sold.agg(F.sum("total_amount")).scalar()
+    ).join(dim_product.select("product_id", "product_category"), "product_id")
+    grand = per_product.agg(F.sum("_revenue")).scalar()
     ranked = per_product.orderBy(F.desc("_revenue"), F.asc("product_id")).limit(k)
     return ranked.select(
         "product_id", "product_category", "total_orders", "total_units_sold",
@@ -122,8 +119,8 @@ def cdc_audit(fact: DataFrame, mart: DataFrame) -> DataFrame:
         F.count_if("is_insert").alias("insert_count"),
         F.count_if("is_update").alias("update_count"),
     )
-    quality = broadcast_if_small(mart.select(
-        "pipeline_run_id", "quarantine_rows", "quarantine_rate_pct", "dbt_test_status"))
+    quality = mart.select(
+        "pipeline_run_id", "quarantine_rows", "quarantine_rate_pct", "dbt_test_status")
     return (
         per_run.join(quality, "pipeline_run_id", "left")
         .orderBy(F.desc("run_date"), "pipeline_run_id")
@@ -150,10 +147,11 @@ def rejection_breakdown(quarantine: DataFrame) -> DataFrame:
 
 def category_wow(fact: DataFrame, dim_product: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Weekly non-cancelled revenue per category over four weeks, with week-on-week change."""
-    recent = fact.where(not_cancelled() & since(as_of, 28)).join(
-        dim_product.select("product_id", "product_category"), "product_id")
-    weekly = recent.groupBy("product_category", week_start(F.col("order_date")).alias("week_start")) \
-        .agg(F.sum("total_amount").alias("_weekly"))
+    per_product = fact.where(not_cancelled() & since(as_of, 28)).groupBy(
+        "product_id", week_start(F.col("order_date")).alias("week_start")) \
+        .agg(F.sum("total_amount").alias("_revenue"))
+    weekly = per_product.join(dim_product.select("product_id", "product_category"), "product_id") \
+        .groupBy("product_category", "week_start").agg(F.sum("_revenue").alias("_weekly"))
     prev = F.lag("_weekly").over(Window.partitionBy("product_category").orderBy("week_start"))
     with_prev = weekly.withColumn("_prev", prev)
     return with_prev.orderBy(F.desc("week_start"), F.desc("_weekly")).select(
@@ -201,8 +199,8 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     per_segment = per_customer.groupBy("customer_segment").agg(
         F.count("customer_id").alias("customer_count"),
         F.round(F.avg("_aov"), 2).alias("_aov"),
-        F.round(F.avg("_ltv"), 2).alias("_ltv"),
-        F.round(F.avg("total_orders"), 1).alias("_orders"),
+        quotient(F.sum("_ltv"), F.count("_ltv")).alias("_ltv"),
+        quotient(F.sum("total_orders"), F.count("*"), 1).alias("_orders"),
     )
     return per_segment.orderBy(F.desc("_ltv"), "customer_segment").select(
         "customer_segment", "customer_count",
@@ -212,6 +210,28 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Per week of first order, how many of its customers order in each week from then on.
+
+    Orders are summed per customer and week first, so the window sees at most one row per
+    week of a customer. Cancelled orders and orders without customer or day do not count.
+    """
+    per_week = fact.where(not_cancelled() & F.col("customer_id").isNotNull()
+                          & F.col("order_date").isNotNull()) \
+        .groupBy("customer_id", week_start(F.col("order_date")).alias("week")) \
+        .agg(F.sum("total_amount").alias("_revenue"))
+    cohort = F.min("week").over(Window.partitionBy("customer_id"))
+    active = per_week.withColumn("cohort_week", cohort).groupBy(
+        "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_number")
+    ).agg(F.count("*").alias("active_customers"),
+          F.sum("_revenue").cast("decimal(38,2)").alias("revenue"))
+    first = F.max(F.when(F.col("week_number") == 0, F.col("active_customers")))
+    return active.withColumn(
+        "cohort_customers", first.over(Window.partitionBy("cohort_week"))
+    ).select("cohort_week", "week_number", "cohort_customers", "active_customers", "revenue",
+             percent(F.col("active_customers"), F.col("cohort_customers")).alias("retention_pct"))
+
+
 def monthly_revenue(fact: DataFrame) -> DataFrame:
     """Orders, cancellations, non-cancelled revenue and distinct buyers per order month."""
     live = not_cancelled()
@@ -296,13 +316,13 @@ def duplicate_groups(fact: DataFrame) -> DataFrame:
     The id list is the point of the report, so each group's ids end up in
     one row; they are gathered by a partial aggregate before the shuffle.
     """
-    groups = fact.groupBy(*BUSINESS_KEY).agg(
+    groups = fact.where("is_duplicate").groupBy(*BUSINESS_KEY).agg(
         F.count("*").alias("order_count"),
         F.collect_list("order_id").alias("_ids"),
         F.min("created_at").alias("first_created_at"),
         F.max("created_at").alias("last_created_at"),
     )
-    return groups.where(F.col("order_count") >= 2).select(
+    return groups.select(
         *BUSINESS_KEY, "order_count", F.sort_array("_ids").alias("order_ids"),
         "first_created_at", "last_created_at")
 
@@ -435,6 +455,18 @@ FROM (SELECT customer_id, count(*) AS total_orders, CAST(sum(total_amount) AS DO
       FROM fact WHERE {_LIVE} GROUP BY customer_id)
 GROUP BY customer_segment""")
 
+CUSTOMER_RETENTION_SQL = _sql(f"""SELECT cohort_week, CAST(date_diff('day', cohort_week, week) // 7 AS INTEGER) AS week_number,
+  any_value(cohort_customers) AS cohort_customers, count(DISTINCT customer_id) AS active_customers,
+  sum(total_amount) AS revenue,
+  {_ratio("count(DISTINCT customer_id) * 100", "any_value(cohort_customers)")} AS retention_pct
+FROM (
+  SELECT o.*, f.cohort_week, count(DISTINCT o.customer_id) OVER (PARTITION BY f.cohort_week) AS cohort_customers
+  FROM (SELECT *, CAST(date_trunc('week', order_date) AS DATE) AS week FROM fact
+        WHERE {_LIVE} AND customer_id IS NOT NULL AND order_date IS NOT NULL) o
+  JOIN (SELECT customer_id, CAST(date_trunc('week', min(order_date)) AS DATE) AS cohort_week FROM fact
+        WHERE {_LIVE} AND order_date IS NOT NULL GROUP BY customer_id) f ON o.customer_id = f.customer_id)
+GROUP BY cohort_week, week""")
+
 MONTHLY_REVENUE_SQL = _sql(f"""SELECT order_month, CAST(year(order_month) AS INTEGER) AS order_year,
   count(*) AS orders, count(*) FILTER (WHERE status = 'cancelled') AS cancelled_orders,
   CAST(coalesce(sum(total_amount) FILTER (WHERE {_LIVE}), 0) AS DOUBLE) AS revenue,

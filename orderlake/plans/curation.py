@@ -160,13 +160,10 @@ class Curation:
         """Keep-ties deduplication: every accepted row at the order's latest time in the run."""
         acc = self.accepted
         keys = ["run_seq", "order_id"]
-        newest = acc.groupBy(*keys).agg(F.max("updated_at").alias("_newest"))
-        first = acc.groupBy("order_id").agg(F.min("run_seq").alias("first_seq"))
-        kept = (
-            acc.join(newest, keys)
-            .where(F.col("_newest").isNull() | (F.col("updated_at") == F.col("_newest")))
-            .join(first, "order_id")
-        )
+        newest = acc.groupBy(*keys).agg(F.max("updated_at").alias("_newest")).withColumn(
+            "first_seq", F.min("run_seq").over(Window.partitionBy("order_id")))
+        kept = acc.join(newest, keys).where(
+            F.col("_newest").isNull() | (F.col("updated_at") == F.col("_newest")))
         return with_derived(tag_by_first_run(kept)).select(*CURATED_COLUMNS)
 
     def ranked(self) -> DataFrame:

@@ -18,7 +18,7 @@ from orderlake.functions import amount, day_abbrev, is_weekend_day
 from orderlake.plans.curation import Curation
 from orderlake.schemas import (
     BUSINESS_KEY, CALENDAR_START, CURATED_COLUMNS, ENRICHED_COLUMNS, FACT_COLUMNS, INSERT,
-    OTHER_CATEGORY, PRODUCT_CATEGORIES, UPDATE,
+    OTHER_CATEGORY, PRODUCT_CATEGORIES, SALES_COLUMNS, UPDATE,
 )
 
 DEFAULT_AS_OF = "2024-03-31"
@@ -160,14 +160,17 @@ def dim_date(spark: SparkSession, as_of: str = DEFAULT_AS_OF,
     )
 
 
-def fact_from_flags(flags: DataFrame) -> DataFrame:
-    """The order fact from flagged current rows carrying ``first_seen_at``."""
+def fact_from_flags(flags: DataFrame, columns: list[str] = FACT_COLUMNS) -> DataFrame:
+    """The order fact from flagged current rows carrying ``first_seen_at``.
+
+    Rows without flags give ``SALES_COLUMNS``.
+    """
     return flags.select(*[
         (F.col("record_type") == INSERT).alias("is_insert") if c == "is_insert"
         else (F.col("record_type") == UPDATE).alias("is_update") if c == "is_update"
         else F.col("_extracted_at").alias("last_updated_at") if c == "last_updated_at"
         else F.col(c)
-        for c in FACT_COLUMNS
+        for c in columns
     ])
 
 
@@ -193,9 +196,15 @@ class Models:
     @cached_property
     def fact(self) -> DataFrame:
         carry = ("first_seen_at",)
-        zone = self.curation.zone_with_history
-        flagged = orders_quality_flags(orders_enriched(stg_orders(zone, carry), carry), carry)
-        return fact_from_flags(flagged)
+        return fact_from_flags(orders_quality_flags(self._enriched_with(carry), carry))
+
+    @cached_property
+    def sales(self) -> DataFrame:
+        """The order fact without quality flags, which need a join on the business key."""
+        return fact_from_flags(self._enriched_with(("first_seen_at",)), SALES_COLUMNS)
+
+    def _enriched_with(self, carry: tuple[str, ...]) -> DataFrame:
+        return orders_enriched(stg_orders(self.curation.zone_with_history, carry), carry)
 
     @cached_property
     def dim_product(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """The query catalogue: one function per query, taking (spark, folder).
 
-``folder`` holds the stored tables as ``<name>.parquet``. Every function
-returns a lazy DataFrame over those tables; nothing is collected.
+``folder`` holds the stored tables as ``<name>.parquet``. Intermediates that a
+query reads several times are stored in the shared folder while it is built.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from orderlake.jobs import extracts
 from orderlake.jobs import runs as job_runs
 from orderlake.jobs.warehouse import Warehouse
 from orderlake.operators import evolve
-from orderlake.plans import analytics, capture, landing
+from orderlake.plans import analytics, capture, history, landing
 from orderlake.plans.curation import Curation, status_spellings
 from orderlake.plans.models import DEFAULT_AS_OF, Models
 from orderlake.plans.quality import Quality
@@ -121,24 +121,24 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
 def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Daily non-cancelled revenue of the last 30 days with a rolling sum."""
     m = _models(spark, folder)
-    return analytics.daily_revenue(m.fact, m.dim_date(), m.as_of)
+    return analytics.daily_revenue(m.sales, m.dim_date(), m.as_of)
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
     """The ten products with the highest non-cancelled revenue."""
     m = _models(spark, folder)
-    return analytics.top_products(m.fact, m.dim_product)
+    return analytics.top_products(m.sales, m.dim_product)
 
 
 def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, revenue, share and hours in status, in lifecycle order."""
-    return analytics.status_funnel(_models(spark, folder).fact)
+    return analytics.status_funnel(_models(spark, folder).sales)
 
 
 def cdc_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts and updates per run among current fact rows, with run quality."""
     q = _quality(spark, folder)
-    return analytics.cdc_audit(q.models.fact, q.mart_data_quality())
+    return analytics.cdc_audit(q.models.sales, q.mart_data_quality())
 
 
 def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,44 +149,44 @@ def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 def category_wow(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly revenue per category over four weeks with week-on-week change."""
     m = _models(spark, folder)
-    return analytics.category_wow(m.fact, m.dim_product, m.as_of)
+    return analytics.category_wow(m.sales, m.dim_product, m.as_of)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Customers grouped by count of non-cancelled orders."""
-    return analytics.customer_segments(_models(spark, folder).fact)
+    return analytics.customer_segments(_models(spark, folder).sales)
 
 
 def customer_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per-customer order count, lifetime value and segment."""
-    return analytics.customer_stats(_models(spark, folder).fact)
+    return analytics.customer_stats(_models(spark, folder).sales)
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, cancellations, revenue and buyers per order month."""
-    return analytics.monthly_revenue(_models(spark, folder).fact)
+    return analytics.monthly_revenue(_models(spark, folder).sales)
 
 
 def weekday_hour_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Non-cancelled orders and revenue by weekday and hour."""
-    return analytics.weekday_hour_profile(_models(spark, folder).fact)
+    return analytics.weekday_hour_profile(_models(spark, folder).sales)
 
 
 def fulfillment_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Fulfillment days per category and status."""
     m = _models(spark, folder)
-    return analytics.fulfillment_by_category(m.fact, m.dim_product)
+    return analytics.fulfillment_by_category(m.sales, m.dim_product)
 
 
 def fulfillment_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of fulfillment days per category."""
     m = _models(spark, folder)
-    return analytics.fulfillment_days_quantiles(m.fact, m.dim_product)
+    return analytics.fulfillment_days_quantiles(m.sales, m.dim_product)
 
 
 def approx_customer_reach_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct buyers per product."""
-    return analytics.approx_customer_reach_by_product(_models(spark, folder).fact)
+    return analytics.approx_customer_reach_by_product(_models(spark, folder).sales)
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,6 +204,26 @@ def quarantine_breakdown_per_run(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.quarantine_breakdown_per_run(_curation(spark, folder).quarantined)
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each week's new customers who order again in later weeks."""
+    return analytics.customer_retention(_models(spark, folder).sales)
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's revenue as first reported and as it stands now, with what moved it."""
+    return history.revenue_restatement(_curation(spark, folder))
+
+
+def daily_status_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and their value in each status at the end of each day."""
+    return history.daily_status_snapshot(_curation(spark, folder))
+
+
+def quarantine_reprocess(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows that wider status rules would accept, and what they would change."""
+    return history.quarantine_reprocess(_curation(spark, folder))
+
+
 # ---- capture, source and landing --------------------------------------------
 
 def extract_batch_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +278,7 @@ def missed_changes(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_source_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Orders where the source and the order fact disagree."""
     i = Inputs.at(spark, folder)
-    return capture.reconcile_source_to_fact(i.source, _models(spark, folder).fact)
+    return capture.reconcile_source_to_fact(i.source, _models(spark, folder).sales)
 
 
 def check_freshness(spark: SparkSession, folder: str) -> DataFrame:

@@ -86,6 +86,9 @@ FACT_COLUMNS = [
     "is_valid_overall", "rejection_reason",
 ]
 
+# The fact without its quality flags, enough for most reports.
+SALES_COLUMNS = [c for c in FACT_COLUMNS if c not in FLAG_COLUMNS]
+
 BUSINESS_KEY = ["customer_id", "product_id", "quantity", "unit_price", "status"]
 
 RUN_SUMMARY_COLUMNS = [

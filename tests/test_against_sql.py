@@ -3,7 +3,7 @@
 import pytest
 
 from orderlake import reports
-from orderlake.plans import analytics, capture, curation, models, quality
+from orderlake.plans import analytics, capture, curation, history, models, quality
 from tests.compare import diff
 
 CASES = {
@@ -25,6 +25,10 @@ CASES = {
     "category_wow": analytics.CATEGORY_WOW_SQL,
     "customer_stats": analytics.CUSTOMER_STATS_SQL,
     "customer_segments": analytics.CUSTOMER_SEGMENTS_SQL,
+    "customer_retention": analytics.CUSTOMER_RETENTION_SQL,
+    "revenue_restatement": history.REVENUE_RESTATEMENT_SQL,
+    "daily_status_snapshot": history.DAILY_STATUS_SNAPSHOT_SQL,
+    "quarantine_reprocess": history.QUARANTINE_REPROCESS_SQL,
     "monthly_revenue": analytics.MONTHLY_REVENUE_SQL,
     "weekday_hour_profile": analytics.WEEKDAY_HOUR_PROFILE_SQL,
     "fulfillment_by_category": analytics.FULFILLMENT_BY_CATEGORY_SQL,
