@@ -57,6 +57,6 @@ def test_stored_days_are_pruned_when_read(spark):
     rows = spark.createDataFrame(
         [(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 2))], "order_id bigint, order_date date")
     wh.zone.publish(rows, [dt.date(2024, 3, 1), dt.date(2024, 3, 2)], "run_1")
-    stored = wh.zone.read()
+    stored = wh.zone.read(also="run_1")  # the change is not in the run log
     text = plan_text(stored.where(F.col("order_date") == F.lit(dt.date(2024, 3, 2))))
     assert "PartitionFilters: [isnotnull(order_date" in text
