@@ -29,8 +29,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 LONG_WORD = 24
 MIN_VALUE = 6
 
-WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}={0,2}")
-IDENTIFIER = re.compile(r"""\b(?:user(?:_?name)?|login|account|client_id|access_key_id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.I | re.A)
+WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{32,}={0,2}")
+# Names may follow a prefix, as in DB_USER and dbUser.
+IDENTIFIER = re.compile(r"""(?:(?<![A-Za-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))(?:user(?:_?name)?|login|account|client_id|access_key_id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", re.I | re.A)
 ENDPOINT = re.compile(r"""\b(?:https?|ftp|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqps?)://[^\s"'<>]+""", re.I | re.A)
 
 KINDS = ("assign", "access", "hex", "secret", "identifier", "endpoint")

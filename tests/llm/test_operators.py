@@ -187,6 +187,17 @@ def test_secret_spans(docs):
     assert rows_of(mask_secrets(docs)) == rows_of(docs)
 
 
+@pytest.mark.parametrize("sign", ["=", " = ", '="', "='", ": "])
+def test_secrets_of_settings_files(sign):
+    # Credentials in this test are made up.
+    key, value, end = "AKIA" + "Z9" * 8, "aB3/" * 10, sign[-1].strip("=: ")
+    for name, known in (("AWS_ACCESS_KEY_ID", key), ("DB_USER", "maria"), ("dbUser", "maria")):
+        text = f"{name}{sign}{known}{end}\nAWS_SECRET_ACCESS_KEY{sign}{value}{end}\n"
+        spans = find_spans(text)
+        assert ("secret", value) in [(KINDS[s.kind], text[s.start:s.end]) for s in spans]
+        assert known not in mask_spans(text, spans) and value not in mask_spans(text, spans)
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><script>var a = "<p>";</script></head><body><header><h1>Site</h1></header>
     <nav><a>Menu</a></nav><div id="cookie-notice">We use cookies, always. Accept, please.</div>
