@@ -4,7 +4,8 @@ Article text lies under few tag paths with much text and punctuation; menus, adv
 footers lie under paths with short, unpunctuated pieces. Text length and punctuation are
 totalled per root-to-leaf path, smoothed along the page, fused to one score per container, and
 containers that hold a fair share of the best score are content. What pages mark as something
-else by tag, role or class (navigation, forms, notices, comments and so on) never counts.
+else by tag, role or class (navigation, notices, comments and so on) does not count, unless a mere
+name or a form encloses the article itself.
 """
 
 from __future__ import annotations
@@ -44,33 +45,78 @@ SPACES = re.compile(r"\s+")
 
 
 class Block(NamedTuple):
-    path: str        # of its first text, root to leaf
-    container: str   # the path down to its innermost container
+    path: int        # of its first text, root to leaf, as numbered by the reader
+    container: int   # the path down to its innermost container
     inside: bool     # within an article or main element
+    mark: int        # the innermost element around it with a name of surroundings, or 0
     text: str
 
 
 class _Open(NamedTuple):
     tag: str
-    label: str
+    path: int
+    container: int
+    inside: bool
+    in_article: bool
     aside: bool
+    mark: int
 
 
 class BlockReader(HTMLParser):
-    """Collects a page's text blocks that are not marked as something beside the content."""
+    """Collects a page's text blocks that are not marked as something beside the content.
+
+    Layout wrappers often carry names like ``has-sidebar``, and some pages are one large form. So
+    a name or a form excludes nothing if it holds an article or most of the page's text.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
+        self.parents = [0]                       # per path, the path around it
+        self.path_tags = [""]
+        self._numbers: dict[tuple[int, str], int] = {}
+        self.outer_marks = [0]                   # per mark, the mark around it
+        self.mark_in_article = [False]
+        self._holds_article = [True]
+        self._root = _Open("", 0, 0, False, False, False, 0)
         self._open: list[_Open] = []
         self._unread = 0
-        self._parts: list[str] = []
-        self._place: tuple[str, str, bool] | None = None
+        self._parts: list[tuple[_Open, str]] = []
+        self._ended: list[list[tuple[_Open, str]]] = []
 
     def _end_block(self) -> None:
-        if self._parts and (text := SPACES.sub(" ", "".join(self._parts)).strip()):
-            self.blocks.append(Block(*self._place, text))
-        self._parts, self._place = [], None
+        if self._parts:
+            self._ended.append(self._parts)
+            self._parts = []
+
+    def _number(self, parent: int, label: str, tag: str) -> int:
+        number = self._numbers.setdefault((parent, label), len(self.parents))
+        if number == len(self.parents):
+            self.parents.append(parent)
+            self.path_tags.append(tag)
+        return number
+
+    def _excluded_marks(self) -> list[bool]:
+        """Per mark, whether it or one around it holds neither an article nor most of the text."""
+        held = [0] * len(self.outer_marks)
+        if len(held) > 1:
+            for place, text in (part for parts in self._ended for part in parts):
+                held[place.mark] += len(text.strip())
+            for mark in range(len(held) - 1, 0, -1):
+                held[self.outer_marks[mark]] += held[mark]
+        excluded = [False]
+        for mark in range(1, len(held)):
+            excluded.append(excluded[self.outer_marks[mark]] or not (self._holds_article[mark] or 2 * held[mark] > held[0]))
+        return excluded
+
+    def blocks(self) -> list[Block]:
+        self._end_block()
+        excluded, found = self._excluded_marks(), []
+        for parts in self._ended:
+            parts = [(place, text) for place, text in parts if not excluded[place.mark]]
+            if text := SPACES.sub(" ", "".join([t for _, t in parts])).strip():
+                at = next(place for place, t in parts if t and not t.isspace())
+                found.append(Block(at.path, at.container, at.inside, at.mark, text))
+        return found
 
     def _close(self, tags: tuple[str, ...], scopes: frozenset[str]) -> None:
         """Close the innermost open one of the tags, unless a scope lies between."""
@@ -97,18 +143,33 @@ class BlockReader(HTMLParser):
             self._close(("p",), SCOPES - {"p"})
         if tag in CLOSES_SAME:
             self._close(CLOSES_SAME[tag], SCOPES)
+        around = self._open[-1] if self._open else self._root
         if tag in VOID:
-            self._parts.append(" " if self._parts else "")
+            if self._parts:
+                self._parts.append((around, " "))
             return
         given = dict(attrs)
         names = f"{given.get('class') or ''} {given.get('id') or ''}".strip()
-        inside = any(o.tag in CONTENT for o in self._open)  # an article's own header holds its title
+        inside = around.inside  # an article's own header holds its title
         hints = names.replace("header", "") if inside else names
-        aside = bool(self._open and self._open[-1].aside) or "hidden" in given \
-            or (tag in ASIDE and not (inside and tag == "header")) \
-            or (given.get("role") or "").lower() in SIDE_ROLES \
-            or bool(hints and tag not in ("html", "body", *CONTENT) and SIDE_NAMES.search(hints))
-        self._open.append(_Open(tag, f"{tag}.{names}" if names else tag, aside))
+        aside = around.aside or "hidden" in given \
+            or (tag in ASIDE and tag != "form" and not (inside and tag == "header")) \
+            or (given.get("role") or "").lower() in SIDE_ROLES
+        mark = around.mark
+        if not aside and (tag == "form" or (hints and tag not in ("html", "body", *CONTENT) and SIDE_NAMES.search(hints))):
+            mark = len(self.outer_marks)
+            self.outer_marks.append(around.mark)
+            self.mark_in_article.append(around.in_article)
+            self._holds_article.append(False)
+        # Articles within articles are comments or teasers, and so are those named as comments.
+        if tag in CONTENT and not (aside or around.in_article or names.lower().startswith("comment")):
+            holder = mark
+            while not self._holds_article[holder]:
+                self._holds_article[holder] = True
+                holder = self.outer_marks[holder]
+        path = self._number(around.path, f"{tag}.{names}" if names else tag, tag)
+        self._open.append(_Open(tag, path, path if tag in CONTAINERS else around.container, inside or tag in CONTENT,
+                                around.in_article or tag == "article", aside, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in UNREAD:
@@ -121,26 +182,28 @@ class BlockReader(HTMLParser):
             self._close((tag,), frozenset() if tag in BLOCKS else SCOPES)
 
     def handle_data(self, data: str) -> None:
-        if self._unread or (self._open and self._open[-1].aside):
-            return
-        if self._place is None and not data.isspace():
-            tags = [o.tag for o in self._open]
-            depth = max((k + 1 for k, t in enumerate(tags) if t in CONTAINERS), default=0)
-            labels = [o.label for o in self._open]
-            self._place = "/".join(labels), "/".join(labels[:depth]), any(t in CONTENT for t in tags)
-        if self._place is not None:
-            self._parts.append(data)
+        around = self._open[-1] if self._open else self._root
+        if not (self._unread or around.aside) and (self._parts or not data.isspace()):
+            self._parts.append((around, data))
 
 
-def read_blocks(html: str) -> list[Block]:
+def read_page(html: str) -> BlockReader:
     reader = BlockReader()
     reader.feed(html)
     reader.close()
-    reader._end_block()
-    return reader.blocks
+    return reader
+
+
+def _beneath(parents: list[int], roots: set[int]) -> set[int]:
+    """The roots and all paths that lead through them."""
+    found = set(roots)
+    for path in range(1, len(parents)):  # numbered after the path around it
+        if parents[path] in found:
+            found.add(path)
+    return found
 
 
-def _path_scores(blocks: list[Block]) -> dict[str, float]:
+def _path_scores(blocks: list[Block]) -> dict[int, float]:
     """Per path: text length times punctuation, each per block, of the whole page's path."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for b in blocks:
@@ -152,19 +215,20 @@ def _path_scores(blocks: list[Block]) -> dict[str, float]:
 
 def main_text(html: str) -> str:
     """The content blocks in page order, one a line; empty if the page has none."""
-    blocks = read_blocks(html)
-    if any(b.inside for b in blocks):
+    page = read_page(html)
+    blocks = page.blocks()
+    if any(b.inside and not b.mark for b in blocks):
         blocks = [b for b in blocks if b.inside]
     if not blocks:
         return ""
     scores = _path_scores(blocks)
     along = [scores[b.path] for b in blocks]
     padded = [along[0], *along, along[-1]]
-    fused: dict[str, float] = defaultdict(float)
+    fused: dict[int, float] = defaultdict(float)
     for k, b in enumerate(blocks):
         fused[b.container] += sum(w * s for w, s in zip(SMOOTHING, padded[k:k + 3]))
     best = max(fused, key=fused.get)
-    kept = {c for c, s in fused.items() if s >= MIN_SHARE * fused[best] or c.startswith(best + "/")}
+    kept = {c for c, s in fused.items() if s >= MIN_SHARE * fused[best]} | _beneath(page.parents, {best})
     return "\n".join(b.text for b in blocks if b.container in kept)
 
 

@@ -209,6 +209,19 @@ def test_main_text(spark):
     assert [(r.page_id, r.n_chars) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, 0), (2, len(main_text(page)))]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="site has-sidebar"', 'div id="page" class="no-sidebar"', 'form id="page"'])
+@pytest.mark.parametrize("body", ["article", "main", "div"])
+def test_named_wrappers_keep_their_article(wrapper, body):
+    sentences = "\n".join(f"Sentence {k} is long enough, and it has an end." for k in range(5))
+    text = "".join(f"<p>{s}</p>" for s in sentences.split("\n"))
+    aside = '<div class="sidebar"><p>Other, news. And more, here.</p></div>'
+    comments = '<div id="comments"><article class="comment"><p>I, too, think so. Yes!</p></article></div>'
+    page = f"<body><{wrapper}>{aside}<{body}>{text}</{body}>{comments}</{wrapper.split()[0]}></body>"
+    assert main_text(page) == sentences
+    teaser = '<div class="related"><article><p>Read on</p></article></div>'
+    assert main_text(f"<body><div>{text}</div>{teaser}</body>") == sentences
+
+
 def test_archives(spark):
     rows = [(1, "u1", "<p>same</p>"), (5, None, "<p>same</p>"), (3, "a\nb", "<p>same</p>"), (4, "u", None), (2, "u", "é" * 9), (None, "u", "x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
