@@ -2,8 +2,9 @@
 
 Article text lies under few tag paths with much text and punctuation; menus, adverts and
 footers lie under paths with short, unpunctuated pieces. Text length and punctuation are
-totalled per root-to-leaf path, smoothed along the page, fused to one score per container, and
-containers that hold a fair share of the best score are content. What pages mark as something
+averaged per root-to-leaf path, smoothed along the page and fused to one score per block.
+Containers with a block that has a fair share of the best container's mean are content, and so
+is the whole article around the best one. What pages mark as something
 else by tag, role or class (navigation, notices, comments and so on) does not count, unless a mere
 name or a form encloses the article itself.
 """
@@ -14,13 +15,14 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from math import sqrt
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MIN_SHARE = 0.25          # of the best container's score
+MIN_SHARE = 0.25          # of the mean score in the best container
 SMOOTHING = (0.25, 0.5, 0.25)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -30,6 +32,7 @@ BLOCKS = frozenset("""address article blockquote body caption center dd details
     h3 h4 h5 h6 hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | ASIDE
 CONTAINERS = frozenset("article body div main section td".split())
 CONTENT = frozenset("article main".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Start tags that end an open paragraph, and the tags that end an open one of their own kind.
 CLOSES_P = BLOCKS - frozenset("body html tbody td tfoot th thead tr caption legend summary".split())
 CLOSES_SAME = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"),
@@ -45,21 +48,24 @@ SPACES = re.compile(r"\s+")
 
 
 class Block(NamedTuple):
-    path: int        # of its first text, root to leaf, as numbered by the reader
+    tags: int        # the tags around its first text, root to leaf, as numbered by the reader
     container: int   # the path down to its innermost container
     inside: bool     # within an article or main element
     mark: int        # the innermost element around it with a name of surroundings, or 0
+    heading: bool
     text: str
 
 
 class _Open(NamedTuple):
     tag: str
     path: int
+    tags: int
     container: int
     inside: bool
     in_article: bool
     aside: bool
     mark: int
+    heading: bool
 
 
 class BlockReader(HTMLParser):
@@ -77,7 +83,7 @@ class BlockReader(HTMLParser):
         self.outer_marks = [0]                   # per mark, the mark around it
         self.mark_in_article = [False]
         self._holds_article = [True]
-        self._root = _Open("", 0, 0, False, False, False, 0)
+        self._root = _Open("", 0, 0, 0, False, False, False, 0, False)
         self._open: list[_Open] = []
         self._unread = 0
         self._parts: list[tuple[_Open, str]] = []
@@ -115,7 +121,7 @@ class BlockReader(HTMLParser):
             parts = [(place, text) for place, text in parts if not excluded[place.mark]]
             if text := SPACES.sub(" ", "".join([t for _, t in parts])).strip():
                 at = next(place for place, t in parts if t and not t.isspace())
-                found.append(Block(at.path, at.container, at.inside, at.mark, text))
+                found.append(Block(at.tags, at.container, at.inside, at.mark, at.heading, text))
         return found
 
     def _close(self, tags: tuple[str, ...], scopes: frozenset[str]) -> None:
@@ -168,8 +174,9 @@ class BlockReader(HTMLParser):
                 self._holds_article[holder] = True
                 holder = self.outer_marks[holder]
         path = self._number(around.path, f"{tag}.{names}" if names else tag, tag)
-        self._open.append(_Open(tag, path, path if tag in CONTAINERS else around.container, inside or tag in CONTENT,
-                                around.in_article or tag == "article", aside, mark))
+        tags = self._number(around.tags, tag, tag)
+        self._open.append(_Open(tag, path, tags, path if tag in CONTAINERS else around.container, inside or tag in CONTENT,
+                                around.in_article or tag == "article", aside, mark, around.heading or tag in HEADINGS))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID or tag not in UNREAD:
@@ -203,14 +210,21 @@ def _beneath(parents: list[int], roots: set[int]) -> set[int]:
     return found
 
 
-def _path_scores(blocks: list[Block]) -> dict[int, float]:
-    """Per path: text length times punctuation, each per block, of the whole page's path."""
+def _block_scores(blocks: list[Block]) -> list[float]:
+    """Per block: text length times punctuation, each per block, of all blocks under its tags.
+
+    Headings are short and lead to the text after them, so they score at least as much.
+    """
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for b in blocks:
-        length[b.path] += len(b.text)
-        marks[b.path] += len(PUNCTUATION.findall(b.text))
-        count[b.path] += 1
-    return {p: length[p] / count[p] * (1 + marks[p] / count[p]) for p in length}
+        length[b.tags] += len(b.text)
+        marks[b.tags] += len(PUNCTUATION.findall(b.text))
+        count[b.tags] += 1
+    scores = [length[b.tags] / count[b.tags] * (1 + marks[b.tags] / count[b.tags]) for b in blocks]
+    for k in range(len(blocks) - 2, -1, -1):
+        if blocks[k].heading:
+            scores[k] = max(scores[k], scores[k + 1])
+    return scores
 
 
 def main_text(html: str) -> str:
@@ -221,15 +235,25 @@ def main_text(html: str) -> str:
         blocks = [b for b in blocks if b.inside]
     if not blocks:
         return ""
-    scores = _path_scores(blocks)
-    along = [scores[b.path] for b in blocks]
-    padded = [along[0], *along, along[-1]]
-    fused: dict[int, float] = defaultdict(float)
-    for k, b in enumerate(blocks):
-        fused[b.container] += sum(w * s for w, s in zip(SMOOTHING, padded[k:k + 3]))
-    best = max(fused, key=fused.get)
-    kept = {c for c, s in fused.items() if s >= MIN_SHARE * fused[best]} | _beneath(page.parents, {best})
-    return "\n".join(b.text for b in blocks if b.container in kept)
+    scores = _block_scores(blocks)
+    padded = [scores[0], *scores, scores[-1]]
+    # Both a block's own path and its surroundings must hold text.
+    fused = [sqrt(s * sum(w * x for w, x in zip(SMOOTHING, padded[k:k + 3]))) for k, s in enumerate(scores)]
+    total, count = defaultdict(float), defaultdict(int)
+    for b, s in zip(blocks, fused):
+        total[b.container] += s
+        count[b.container] += 1
+    best = max(total, key=total.get)
+    # Shares are of the mean score, so a long text does not push out short parts beside it.
+    fair = {b.container for b, s in zip(blocks, fused) if s >= MIN_SHARE * total[best] / count[best]}
+    around = [best]
+    while around[-1]:
+        around.append(page.parents[around[-1]])
+    article = next((p for tag in ("article", "main") for p in reversed(around) if page.path_tags[p] == tag), best)
+    whole = _beneath(page.parents, {article})
+    kept = fair | _beneath(page.parents, {best} | fair.difference(around))
+    return "\n".join(b.text for b in blocks if b.container in kept
+                     or (b.container in whole and not page.mark_in_article[b.mark]))
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -222,6 +222,17 @@ def test_named_wrappers_keep_their_article(wrapper, body):
     assert main_text(f"<body><div>{text}</div>{teaser}</body>") == sentences
 
 
+@pytest.mark.parametrize("outer", ["article", "main", 'div class="post"'])
+@pytest.mark.parametrize("paragraphs", [1, 5, 300])
+def test_short_parts_stay_beside_long_ones(outer, paragraphs):
+    body = [f"Paragraph {k} goes on for a while, as they do, and then it comes to its end." for k in range(paragraphs)]
+    page = f"""<body><div class="links"><ul><li><a>Home</a><li><a>News</a><li><a>More</a></ul></div>
+    <{outer}><h1>Title</h1><div class="lead"><p>A short lead.</p></div><div class="body">{"".join(f"<p>{b}</p>" for b in body)}</div>
+    <div class="part" id="p2"><h2>Note</h2><p>See below.</p><table><tr><td>12<td>13</table></div></{outer.split()[0]}>
+    <div class="legal">Acme 2024</div></body>"""
+    assert main_text(page).split("\n") == ["Title", "A short lead.", *body, "Note", "See below.", "12", "13"]
+
+
 def test_archives(spark):
     rows = [(1, "u1", "<p>same</p>"), (5, None, "<p>same</p>"), (3, "a\nb", "<p>same</p>"), (4, "u", None), (2, "u", "é" * 9), (None, "u", "x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
