@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.materialize import materialize
+from orderlake.operators.sizing import broadcast_if_small
 
 WORD = re.compile(r"[^\W_]+")
 WORD_SLOTS, STEM_SLOTS, STEM_LETTERS = 1 << 15, 1 << 13, 4
@@ -31,6 +32,8 @@ FUNCTION_WORDS = {"en": (" the ", " and ", " of "), "de": (" der ", " und ", " d
 # Bounds of the sample that the classifier is fitted on.
 SAMPLE_PER_CLASS = 3_000
 SAMPLE_MAX_CHARS = 100_000
+# Thresholds come from counts per bin of raw scores; a language needs so many texts of each class.
+BINS_PER_UNIT, MAX_BINNED, MIN_CALIBRATING = 64, 100, 10
 EPOCHS, BATCH, RATE, SEED = 8, 50, 0.05, 7
 
 
@@ -180,58 +183,88 @@ def train(texts: list[np.ndarray], labels: np.ndarray) -> Classifier:
     return model
 
 
-def best_threshold(logits: np.ndarray, labels: np.ndarray, clean_weight: float) -> float:
-    """The middle of the widest gap among the thresholds with the fewest weighted errors."""
-    order = np.argsort(logits)
-    x, y = logits[order], labels[order]
-    missed = np.concatenate([[0], np.cumsum(y)])
-    false = clean_weight * ((1 - y).sum() - np.concatenate([[0], np.cumsum(1 - y)]))
+def best_threshold(scored: pd.DataFrame, clean_weight: float) -> float:
+    """The middle of the widest gap among the thresholds with the fewest weighted errors.
+
+    ``scored`` counts toxic and clean texts per bin of raw scores.
+    """
+    bins = scored.groupby("bin")[["toxic", "clean"]].sum().sort_index()
+    x = (bins.index.to_numpy("f8") + 0.5) / BINS_PER_UNIT
+    missed = np.concatenate([[0], np.cumsum(bins["toxic"])])
+    false = clean_weight * (bins["clean"].sum() - np.concatenate([[0], np.cumsum(bins["clean"])]))
     edges = np.concatenate([[x[0] - 2], x, [x[-1] + 2]])
     gaps = np.where(missed + false <= (missed + false).min() + 1e-9, np.diff(edges), -1)
     at = int(gaps.argmax())
     return float((edges[at] + edges[at + 1]) / 2)
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
-    """Fit on a bounded sample: up to ``SAMPLE_PER_CLASS`` labelled rows of each class, in an
-    order that a hash of doc_id gives, of texts up to ``SAMPLE_MAX_CHARS``. Every fifth of them
-    only calibrates. With no label of either class, all scores are zero.
-    """
-    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic").distinct()
-    classes = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_PER_CLASS) for k in (0, 1)]
+def _count_scores(texts: DataFrame, model: Classifier) -> pd.DataFrame:
+    """Toxic and clean texts per language and bin of raw scores."""
+    sent = texts.sparkSession.sparkContext.broadcast(model)
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            logits = np.clip(sent.value.logits([_hasher.slots(t) for t in batch["text"]]), -MAX_BINNED, MAX_BINNED)
+            yield pd.DataFrame({"toxic": batch["toxic"], "language": batch["text"].map(language_of),
+                                "bin": np.floor(logits * BINS_PER_UNIT).astype("i4")})
+
+    return texts.select("toxic", "text").mapInPandas(place, "toxic int, language string, bin int").groupBy(
+        "language", "bin").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).toPandas()
+
+
+def _fit(docs: DataFrame, known: DataFrame, apart: bool) -> Classifier | None:
+    """Fit and calibrate on separate labelled rows, or on the same; None if either lacks a class."""
+    fits = F.pmod(F.xxhash64("doc_id", F.lit("fits")), F.lit(5)) > 0 if apart else F.lit(True)
+    classes = [known.where((F.col("toxic") == k) & fits).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_PER_CLASS) for k in (0, 1)]
     sample = materialize(classes[0].unionByName(classes[1]), "labelled-sample")
-    share = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    rows = (docs.where(F.length("text") <= SAMPLE_MAX_CHARS).select("doc_id", "text")
-            .join(F.broadcast(sample), "doc_id").mapInPandas(_prepare, "doc_id bigint, toxic int, language string, slots binary")
-            .toPandas().sort_values("doc_id", ignore_index=True))
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    short = F.length("text") <= SAMPLE_MAX_CHARS
+    rows = (texts.where(short).join(F.broadcast(sample), "doc_id")
+            .mapInPandas(_prepare, "doc_id bigint, toxic int, slots binary").toPandas()
+            .sort_values(["doc_id", "toxic"], ignore_index=True))
     if rows["toxic"].nunique() < 2:
-        return Classifier.untrained()
-    texts = [np.frombuffer(s, "i4") for s in rows["slots"]]
-    toxic = rows["toxic"].to_numpy("f4")
-    calibrates = np.arange(len(rows)) % 5 == 0
-    if len(set(toxic[calibrates])) < 2 or len(set(toxic[~calibrates])) < 2:
-        calibrates = np.ones(len(rows), bool)
-    fitted = [i for i in range(len(rows)) if not calibrates[i]] or list(range(len(rows)))
-    model = train([texts[i] for i in fitted], toxic[fitted])
-    # The sample holds classes evenly; errors on clean texts weigh as their share of all labels.
-    weight = (share[0] / (toxic == 0).sum()) / (share[1] / (toxic == 1).sum())
-    chosen = np.flatnonzero(calibrates)
-    logits, language = model.logits([texts[i] for i in chosen]), rows["language"].to_numpy()[chosen]
-    model.thresholds[""] = best_threshold(logits, toxic[chosen], weight)
+        return None
+    model = train([np.frombuffer(s, "i4") for s in rows["slots"]], rows["toxic"].to_numpy("f4"))
+    others = texts.join(broadcast_if_small(known), "doc_id")
+    if apart:
+        sampled = F.broadcast(sample.select("doc_id", F.lit(True).alias("sampled")).distinct())
+        others = others.join(sampled, "doc_id", "left").where(F.col("sampled").isNull() | ~short)
+    scored = _count_scores(others, model)
+    toxic, clean = scored["toxic"].sum(), scored["clean"].sum()
+    if not (toxic and clean):
+        return None
+    # Errors weigh as the classes' shares of all labels, of which fitting took uneven parts.
+    share = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    weight = (share[0] / clean) / (share[1] / toxic)
+    model.thresholds[""] = best_threshold(scored, weight)
     for name in FUNCTION_WORDS:
-        mine = language == name
-        if len(set(toxic[chosen][mine])) == 2:
-            model.thresholds[name] = best_threshold(logits[mine], toxic[chosen][mine], weight)
+        mine = scored[scored["language"] == name]
+        if min(mine["toxic"].sum(), mine["clean"].sum()) >= MIN_CALIBRATING:
+            model.thresholds[name] = best_threshold(mine, weight)
     return model
 
 
+def fit(docs: DataFrame, labels: DataFrame) -> Classifier:
+    """Fit on a bounded sample, and calibrate on all other labelled rows.
+
+    The sample has up to ``SAMPLE_PER_CLASS`` labelled rows of each class, in an order that a
+    hash of doc_id gives, of texts up to ``SAMPLE_MAX_CHARS``. At least a fifth of the labels is
+    left for calibrating, unless they are too few to part. A language with fewer than
+    ``MIN_CALIBRATING`` rows of a class has the threshold of all languages. With no label of
+    either class, all scores are zero.
+    """
+    known = materialize(labels.where("toxic in (0, 1) and doc_id is not null").select(
+        "doc_id", F.col("toxic").cast("int").alias("toxic")).distinct(), "labels")
+    return _fit(docs, known, apart=True) or _fit(docs, known, apart=False) or Classifier.untrained()
+
+
 _hasher = WordHasher()
 
 
 def _prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = batch.pop("text")
-        yield batch.assign(language=texts.map(language_of), slots=[_hasher.slots(t).tobytes() for t in texts])
+        yield batch.assign(slots=[_hasher.slots(t).tobytes() for t in texts])
 
 
 def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -13,7 +13,7 @@ import xxhash
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from orderlake.llm import simhash
+from orderlake.llm import simhash, toxicity
 from orderlake.llm.decontaminate import drop_contaminated, find_contamination
 from orderlake.llm.main_text import extract_main_text, main_text
 from orderlake.llm.pieces import decode_pieces, encode_pieces
@@ -255,3 +255,21 @@ def test_toxicity_on_held_out_texts(spark, no_docs):
     assert score_toxicity(no_docs, model).isEmpty()
     unlabelled = fit(table.select("doc_id", "text"), table.select("doc_id", "toxic").limit(0))
     assert score_toxicity(table, unlabelled).where("score > 0").isEmpty()
+
+
+def test_toxicity_thresholds_rest_on_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 60)
+    monkeypatch.setattr(toxicity, "SAMPLE_MAX_CHARS", 500)
+    counted, count = [], toxicity._count_scores
+    monkeypatch.setattr(toxicity, "_count_scores", lambda *given: counted.append(count(*given)) or counted[-1])
+    rng = random.Random(3)
+    plain = [f"w{k}" for k in range(100)]
+    # Made-up insults; a few texts are German, and some are too long for fitting.
+    rows = [(k, " ".join(rng.choices(plain, k=400 if k % 50 < 2 else 40) + ["blorg"] * (k % 2) + ["und der die"] * (k % 20 < 2)), k % 2)
+            for k in range(1000)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = fit(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    assert counted[0][["toxic", "clean"]].to_numpy().sum() >= 1000 - 2 * 60
+    german = counted[0][counted[0]["language"] == "de"]
+    assert german[["toxic", "clean"]].to_numpy().sum() >= 80 and "de" in model.thresholds
+    assert score_toxicity(table, model).join(table, "doc_id").where("predicted = toxic").count() >= 950
