@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import uuid
 from collections.abc import Callable, Iterator
@@ -119,14 +120,25 @@ def _page(address: str | None) -> int | None:
     return int(number) if number else None
 
 
+def _payload_facts(record: dict[str, str], http: dict[str, str], payload: bytes) -> tuple[int, str]:
+    """Length and digest of the full payload. Of responses they are computed, and must equal the headers."""
+    stated = int(http["Content-Length"]), record["WARC-Payload-Digest"].removeprefix("sha1:")
+    if record["WARC-Type"] != "response":
+        return stated
+    found = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    if found != stated:
+        raise ValueError(f"damaged payload in {record['WARC-Record-ID']}: headers state {stated}, read {found}")
+    return found
+
+
 def _reader(folder: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = fs.FileSystem.from_uri(folder)
         for file in (f for batch in batches for f in batch["file"]):
             with store.open_input_stream(f"{root}/{file}", compression=None) as packed, gzip.open(packed) as source:
-                rows = [(_page(r["WARC-Record-ID"]), r.get("WARC-Target-URI"), int(http["Content-Length"]),
-                         r["WARC-Payload-Digest"].removeprefix("sha1:"), r["WARC-Type"], _page(r.get("WARC-Refers-To")))
-                        for r, http, _ in read_records(source)]
+                rows = [(_page(r["WARC-Record-ID"]), r.get("WARC-Target-URI"), *_payload_facts(r, http, payload),
+                         r["WARC-Type"], _page(r.get("WARC-Refers-To")))
+                        for r, http, payload in read_records(source)]
             yield pd.DataFrame(rows, columns=["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to"]).astype(
                 {"page_id": "Int64", "refers_to": "Int64"})
     return read
@@ -134,5 +146,5 @@ def _reader(folder: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataF
 
 def read_archives(folder: str, manifest: DataFrame) -> DataFrame:
     """Per record of the files, one file a task: page_id, url, payload_bytes and payload_digest
-    (of the full payload), record_type, and refers_to for revisits."""
+    (of the full payload), record_type, and refers_to for revisits. A damaged payload is an error."""
     return manifest.select("file").repartition(max(1, manifest.count())).mapInPandas(_reader(f"{folder}/files"), RECORD)

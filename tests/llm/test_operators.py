@@ -1,6 +1,7 @@
 """The operators against brute-force statements, over small rows made up for these tests."""
 
 import collections
+import gzip
 import hashlib
 import os
 import random
@@ -244,6 +245,18 @@ def test_archives(spark):
     assert read_archives(*write_archives(pages.limit(0))).isEmpty()
 
 
+def test_damaged_archives_are_an_error(spark):
+    folder, manifest = write_archives(spark.createDataFrame([(1, "u", "<p>sound</p>")], "page_id bigint, url string, html string"))
+    store, root = open_store(folder)
+    path = f"{root}/files/{manifest.first().file}"
+    with store.open_input_stream(path, compression=None) as source:
+        record = gzip.decompress(source.read())
+    with store.open_output_stream(path, compression=None) as sink:
+        sink.write(gzip.compress(record.replace(b"sound", b"sOund")))  # damaged on purpose for this test
+    with pytest.raises(Exception, match="damaged payload"):
+        read_archives(folder, manifest).collect()
+
+
 def test_toxicity_on_held_out_texts(spark, no_docs):
     rng = random.Random(1)
     plain, rude = [f"w{k}" for k in range(300)], ["blorg", "snarfle", "grubnak"]  # made-up insults
