@@ -161,13 +161,8 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return together.mapInPandas(_linker(max_bits), "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Per document: doc_id, fingerprint and component_id, the smallest doc_id it is linked to,
-    directly or over other documents, itself included.
-
-    Null and blank texts have fingerprint zero and are linked like any other. Repeated rows each
-    keep a row. A null doc_id is never a component_id unless its component has no other.
-    """
+def _linked(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """Per document: doc_id, fingerprint, component_id and root, a fingerprint that only its component has."""
     if not 0 <= max_bits <= 8 - KEY_BYTES:
         raise ValueError(f"max_bits must lie between 0 and {8 - KEY_BYTES}")
     printed = materialize(fingerprints(docs, shingle_words), "fingerprints")
@@ -176,18 +171,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     rooted = classes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
     ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    members = rooted.join(ids, "root").select("fingerprint", "component_id")
-    return printed.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = rooted.join(ids, "root").select("fingerprint", "component_id", "root")
+    return printed.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id", "root")
+
+
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """Per document: doc_id, fingerprint and component_id, the smallest doc_id it is linked to,
+    directly or over other documents, itself included.
+
+    Null and blank texts have fingerprint zero and are linked like any other. Repeated rows each
+    keep a row. A null doc_id is never a component_id unless its component has no other.
+    """
+    return _linked(docs, shingle_words, max_bits).drop("root")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """The document with the smallest doc_id of each component, in the columns it came with.
 
-    Of repeated rows with that doc_id one stays. Rows without doc_id cannot be told apart and stay.
+    Different texts under one doc_id are told apart by their fingerprints; of repeated rows one
+    stays. Rows without doc_id cannot be told apart and stay.
     """
-    found = near_duplicates(docs, shingle_words, max_bits).where("doc_id is not null")
+    found = _linked(docs, shingle_words, max_bits).where("doc_id is not null")
     ids = found.groupBy("doc_id").agg(F.min("component_id").alias("component"), F.count("*").alias("copies"))
     others = materialize(ids.where("component < doc_id or copies > 1"), "removed-ids")
-    plain = docs.join(others.select("doc_id"), "doc_id", "left_anti")
-    repeated = docs.join(others.where("component = doc_id").select("doc_id"), "doc_id", "left_semi")
-    return plain.select(*docs.columns).unionByName(repeated.dropDuplicates(["doc_id"]).select(*docs.columns))
+    plain = docs.join(others.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    shared = others.where("copies > 1").select("doc_id")
+    first = found.where("component_id = doc_id").join(shared, "doc_id", "left_semi").groupBy("doc_id", "root").agg(
+        F.min("fingerprint").alias("_fingerprint")).drop("root")
+
+    @F.pandas_udf("bigint")
+    def printed(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t or "", shingle_words) for t in texts], "u8").view("i8"))
+
+    repeated = docs.join(shared, "doc_id", "left_semi").withColumn("_fingerprint", printed("text"))
+    kept = repeated.join(first, ["doc_id", "_fingerprint"], "left_semi").dropDuplicates(["doc_id", "_fingerprint"])
+    return plain.unionByName(kept.select(*docs.columns))

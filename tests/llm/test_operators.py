@@ -130,6 +130,13 @@ def test_near_duplicates_equal_brute_force(docs, no_docs, monkeypatch, block, pa
     assert simhash.near_duplicates(no_docs).isEmpty()
 
 
+def test_different_texts_under_one_id_both_stay(spark):
+    one, two, three = (" ".join(f"{w}{k}" for k in range(60)) for w in ("red", "blue", "green"))
+    rows = [(1, one), (2, one), (2, two), (2, two), (2, three), (3, three)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert rows_of(kept) == sorted([(1, one), (2, two), (2, three)], key=str)
+
+
 def test_token_counts_and_files(docs, no_docs):
     path = vocabulary("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
