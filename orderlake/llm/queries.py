@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.decontaminate import find_contamination
 from orderlake.llm.main_text import extract_main_text
+from orderlake.llm.mixing import mix_sources
 from orderlake.llm.pieces import encode_pieces
 from orderlake.llm.quality import judge_documents
 from orderlake.llm.secrets import BASE_KINDS, scan_secrets
@@ -17,6 +18,7 @@ from orderlake.llm.token_files import read_token_files, write_token_files
 from orderlake.llm.tokens import count_tokens
 from orderlake.llm.toxicity import fit, score_toxicity
 from orderlake.llm.warc import read_archives, write_archives
+from orderlake.llm.whitening import whiten_vectors
 from orderlake.sources.tables import read_table
 
 
@@ -95,3 +97,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = fit(docs, read_table(spark, folder, "labels").where(~held_out))
     return score_toxicity(docs, model).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix takes of each document, so that sources meet their weighted targets."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    docs = read_table(spark, folder, "documents").select("doc_id", F.array("source").alias("sources"), words.alias("size"))
+    mixed, sources = mix_sources(docs, weights=(5, 2, 1), share=1.5, max_uses=2)
+    targets = spark.createDataFrame([(s, *v) for s, v in sources.items()], "source string, source_size bigint, target double")
+    own = mixed.withColumn("own", F.col("sources")[0])
+    return own.join(F.broadcast(targets), F.col("own").eqNullSafe(F.col("source"))).select(  # one row per source
+        "doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on the eight leading components of their covariance, each scaled to variance 1."""
+    return whiten_vectors(read_table(spark, folder, "embeddings"), components=8)
