@@ -113,7 +113,7 @@ def _writer(definition, folder: str, end_id: int) -> Callable[[Iterator[pd.DataF
         yield last + end
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(definition.value).encode_many
+        encode = encoder(definition.value).blocks
         part = TaskContext.get().partitionId()
         store, root = open_store(folder)
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tokens.zst"
@@ -122,8 +122,8 @@ def _writer(definition, folder: str, end_id: int) -> Callable[[Iterator[pd.DataF
             if sink is None:
                 sink = store.open_output_stream(f"{root}/{name}", compression=None)
                 writer = TokenFileWriter(sink)
-            for doc_id, missing, blocks in zip(batch["doc_id"], batch["missing"], encode(list(batch["text"]))):
-                writer.add(None if missing else int(doc_id), ended(blocks))
+            for doc_id, missing, text in zip(batch["doc_id"], batch["missing"], batch["text"]):
+                writer.add(None if missing else int(doc_id), ended(encode(text)))
         if sink is not None:
             writer.finish()
             sink.close()

@@ -1,17 +1,16 @@
 """Token ids of whole texts with a byte-level BPE vocabulary of the ``tokenizers`` library.
 
-Two facts about the vocabulary's split pattern carry this module. It scans left to right
+Texts up to a chunk are encoded whole, by ``tiktoken``, which gives the same ids from the same
+vocabulary in a fraction of the time. Longer ones are encoded in overlapping chunks by the
+library itself, which also tells where words start. Its split pattern scans left to right
 without looking back, so where two scans of a text both start a word, everything after that
-point is the same in both. And it always starts a word at a space that is followed by a
-non-space character, so texts can be cut there and each distinct piece encoded only once.
+point is the same in both, and the chunks can be spliced there.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections import ChainMap
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -19,21 +18,32 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 # Longer texts are encoded chunk by chunk, so memory does not follow a document's length.
 CHUNK_CHARS = 65_536
 OVERLAP_CHARS = 256
-MAX_REMEMBERED = 1_000_000
-BEFORE_WORD = re.compile(r"(?= \S)")
-IRREGULAR = re.compile(r" \s| $|\0")
+# How byte-level vocabularies split texts into words.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def cut_at_words(text: str) -> list[str]:
-    """Cut a text before each space that a non-space character follows."""
-    if IRREGULAR.search(text):
-        return BEFORE_WORD.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+def byte_characters() -> dict[str, int]:
+    """The character that stands for each byte in such vocabularies: visible ones for themselves."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(others)}
+
+
+def fast_encoding(parts: dict) -> Encoding:
+    """The vocabulary for ``tiktoken``, which merges by id, so ids must follow the order of merges."""
+    model, special = parts["model"], {t["content"]: t["id"] for t in parts["added_tokens"]}
+    merged = [model["vocab"]["".join(m)] for m in (m.split(" ") if isinstance(m, str) else m for m in model["merges"])]
+    if merged != sorted(merged):
+        raise ValueError("the vocabulary's ids do not follow the order of its merges")
+    of_character = byte_characters()
+    ranks = {bytes(of_character[c] for c in t): k for t, k in model["vocab"].items() if t not in special}
+    return Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 class TextEncoder:
@@ -44,25 +54,16 @@ class TextEncoder:
         split = parts["pre_tokenizer"] or {}
         if parts["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space"):
             raise ValueError("only byte-level vocabularies without normalizer and prefix space are supported")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._fast = Tokenizer.from_str(definition), fast_encoding(parts)
         self._chunk, self._overlap = chunk_chars, overlap
         # What a word's end may depend on after it: a contraction, or a special string.
         self._lookahead = 3 + max([len(t["content"]) for t in parts["added_tokens"]], default=0)
-        self._known: dict[str, bytes] = {}
-
-    def encode_many(self, texts: list[str]) -> list[Iterator[bytes]]:
-        """For each text its ids, as one or more blocks."""
-        cut = [cut_at_words(t) if len(t) <= self._chunk else None for t in texts]
-        new = list({p for pieces in cut if pieces for p in pieces if p not in self._known})
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, encoded)}
-        if len(self._known) + len(found) <= MAX_REMEMBERED:  # frequent pieces come early
-            self._known.update(found)
-            known = self._known
-        else:
-            known = ChainMap(found, self._known) if found else self._known
-        return [self.encode_long(t) if pieces is None else iter([b"".join([known[p] for p in pieces])])
-                for t, pieces in zip(texts, cut)]
+
+    def blocks(self, text: str) -> Iterator[bytes]:
+        """The text's ids, as one or more blocks."""
+        if len(text) > self._chunk:
+            return self.encode_long(text)
+        return iter([self._fast.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()])
 
     def _view(self, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Ids of text[start:end], and where words start: places in the text and in the ids."""
@@ -103,7 +104,7 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(definition: str) -> TextEncoder:
-    """One encoder per Python process and vocabulary, with what it remembers."""
+    """One encoder per Python process and vocabulary."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     return TextEncoder(definition)
 
@@ -116,9 +117,9 @@ def read_vocabulary(path: str) -> str:
 
 def _counter(definition) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(definition.value).encode_many
+        blocks = encoder(definition.value).blocks
         for batch in batches:
-            counts = [sum(map(len, blocks)) // 4 for blocks in encode(list(batch.pop("text")))]
+            counts = [sum(map(len, blocks(text))) // 4 for text in batch.pop("text")]
             yield batch.assign(n_tokens=np.array(counts, "i8"))
     return count
 

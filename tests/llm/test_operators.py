@@ -169,6 +169,16 @@ def test_spliced_chunks_equal_whole_encoding():
             text = "".join(rng.choices(parts, k=rng.randint(0, 120)))
             whole = np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
             assert b"".join(encoder.encode_long(text)) == whole
+            assert b"".join(encoder.blocks(text)) == whole
+
+
+def test_whole_texts_equal_the_library():
+    definition = read_vocabulary(vocabulary("byte_bpe_50k.json"))
+    library, encoder = Tokenizer.from_str(definition), TextEncoder(definition)
+    texts = [f"a{chr(k)}b 1{chr(k)}2 {chr(k)}.  {chr(k)}{chr(k)}" for k in range(1, 0x30000, 7) if not 0xD800 <= k < 0xE000]
+    for text in [*texts, "x" * 60_000, " " * 60_000 + "x", "<|endoftext|> <|endoftext|>a", ""]:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert b"".join(encoder.blocks(text)) == np.array(ids, "<u4").tobytes()
 
 
 def test_pieces_equal_the_library(docs, no_docs):
