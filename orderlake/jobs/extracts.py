@@ -1,4 +1,4 @@
-"""Extract-and-land queries over a source table and the landed history."""
+"""Extract-and-land jobs: source rows become a noted batch, and the capture mark moves with it."""
 
 from __future__ import annotations
 
@@ -8,63 +8,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.config import new_work_dir
-from orderlake.sources.extract import (
-    as_source_types, batch_folder, extract_changed, extract_full, initial_mark, land, read_landed,
-)
+from orderlake.sources.extract import as_source_types, extract_changed, extract_full, initial_mark, read_landed
+from orderlake.sources.raw_zone import RawZone
 
 
 def _utc(at: dt.datetime) -> dt.datetime:
     return at.replace(tzinfo=dt.timezone.utc) if at.tzinfo is None else at
 
 
-def resolve_mark(changes: DataFrame, override: dt.datetime | None = None) -> dt.datetime:
-    """The override, else the newest landed change time, else the initial mark."""
-    if override is not None:
-        return _utc(override)
-    newest = changes.agg(F.max("updated_at")).first()[0]
-    return _utc(newest) if newest is not None else _utc(initial_mark())
+def newest_change(changes: DataFrame) -> dt.datetime | None:
+    """The newest landed change time: the mark where none was saved."""
+    return changes.agg(F.max("updated_at")).first()[0]
 
 
-def land_and_read(spark: SparkSession, rows: DataFrame, raw_root: str, mode: str,
-                  at: dt.datetime) -> DataFrame:
-    """Land ``rows`` as a batch folder and return them as read back, typed as the source."""
-    folder = land(rows, batch_folder(raw_root, mode, at))
-    return as_source_types(read_landed(spark, folder))
+def extract_full_load(raw: RawZone, source: DataFrame, at: dt.datetime) -> DataFrame:
+    """Land every source row as one full-load batch, which replaces the batches before it.
 
-
-def extract_full_load(spark: SparkSession, source: DataFrame, raw_root: str,
-                      at: dt.datetime) -> tuple[DataFrame, dt.datetime | None]:
-    """Land every source row as one full-load batch; returns (landed rows, new mark)."""
+    An empty source lands nothing and leaves them as they are. Returns the rows as landed.
+    """
     rows = extract_full(source)
-    landed = land_and_read(spark, rows, raw_root, "full", at)
-    mark = landed.agg(F.max("updated_at")).first()[0]
-    return landed, mark
+    if rows.isEmpty():
+        return rows
+    folder, _ = raw.land(rows, "full", at)
+    return as_source_types(read_landed(raw.spark, folder))
 
 
-def extract_incremental(spark: SparkSession, source: DataFrame, changes: DataFrame,
-                        raw_root: str, at: dt.datetime,
-                        lookback: dt.timedelta = dt.timedelta(0),
-                        override: dt.datetime | None = None) -> tuple[DataFrame, dt.datetime]:
+def extract_incremental(raw: RawZone, source: DataFrame, at: dt.datetime, lookback: dt.timedelta = dt.timedelta(0),
+                        mark: dt.datetime | None = None) -> DataFrame:
     """Land source rows changed after the mark (minus ``lookback``) as one batch.
 
-    An empty extract lands nothing and keeps the mark. Otherwise the new mark
-    is the larger of the old mark and the newest extracted change time, so it
-    never moves back. Returns (extracted rows, mark to save).
+    The mark is ``mark`` if given, else the one saved with the last batch. It moves to the newest
+    extracted change time once the batch has landed, never back. An empty extract lands nothing
+    and keeps the mark. Returns the rows as landed.
     """
-    mark = resolve_mark(changes, override)
+    mark = _utc(mark or raw.mark() or initial_mark())
     rows = extract_changed(source, mark, lookback)
     if rows.isEmpty():
-        return rows, mark
-    landed = land_and_read(spark, rows, raw_root, "incremental", at)
-    newest = landed.agg(F.max("updated_at")).first()[0]
-    return landed, max(mark, _utc(newest)) if newest is not None else mark
+        return rows
+    folder, _ = raw.land(rows, "incremental", at, mark)
+    return as_source_types(read_landed(raw.spark, folder))
 
 
 def extract_query(spark: SparkSession, source: DataFrame, changes: DataFrame, mode: str,
                   lookback: dt.timedelta = dt.timedelta(0)) -> DataFrame:
-    """Run one extract into a fresh raw folder under the shared folder; return the rows."""
-    raw_root = f"{new_work_dir(spark, 'extract')}/raw"
+    """One extract after the stored changes, into a raw zone under the shared folder; its rows."""
+    raw = RawZone(spark, f"{new_work_dir(spark, 'extract')}/raw")
     at = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     if mode == "full":
-        return extract_full_load(spark, source, raw_root, at)[0]
-    return extract_incremental(spark, source, changes, raw_root, at, lookback)[0]
+        return extract_full_load(raw, source, at)
+    return extract_incremental(raw, source, at, lookback, newest_change(changes))

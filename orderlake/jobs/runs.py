@@ -3,56 +3,27 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.jobs.warehouse import (
-    RUN_LOG_SCHEMA, ZONE_SCHEMA, RunInfo, Warehouse, runs_in_order, utc,
-)
+from orderlake.jobs.warehouse import RunInfo, Warehouse, runs_in_order, utc
 from orderlake.plans.capture import next_watermark
-from orderlake.plans.curation import Curation
 from orderlake.plans.landing import landed_changes, pending_batches, validate_landed_batches
-from orderlake.plans.models import Models
-from orderlake.plans.quality import Quality
-from orderlake.schemas import FACT_COLUMNS, RAW_FIELDS, RUN_SUMMARY_COLUMNS
-from orderlake.sources.extract import (
-    batch_folder, batch_id_for, extract_changed, extract_full, initial_mark,
-    land, read_landed,
-)
-from orderlake.sources.store import path_exists
+from orderlake.schemas import RAW_FIELDS, RUN_SUMMARY_COLUMNS
+from orderlake.sources.extract import batch_id_for, extract_changed, extract_full, initial_mark, read_landed
+from orderlake.sources.raw_zone import RawZone
 
 
 def bootstrap(wh: Warehouse, changes: DataFrame, manifest: DataFrame, as_of: str) -> None:
-    """Store the state after every landed batch, computed in one set-based pass.
+    """Store every landed batch as a run, with its capture mark, in one set-based pass.
 
-    The tables equal what merging the runs one by one gives; the run log gets
-    every run with its capture mark.
+    The tables equal what storing the runs one by one gives.
     """
-    curation = Curation(changes, manifest, materialize=("curated", "zone"))
-    models = Models(curation, as_of)
-    quality = Quality(models)
-    change = uuid.uuid4().hex
-    first_runs = curation.runs.select(F.col("run_seq").alias("first_seq"),
-                                      F.col("pipeline_run_id").alias("first_run_id"))
-    zone = curation.zone_with_history.join(first_runs, "first_seq")
-    wh.zone.publish(zone.select(*ZONE_SCHEMA.fieldNames()), None, change)
-    wh.fact.publish(models.fact.select(*FACT_COLUMNS), None, change)
-    run_ids = [r[0] for r in curation.present_runs.select("pipeline_run_id").collect()]
-    wh.quarantine_store.publish(curation.quarantined, run_ids, change)
-    wh.dim_product.publish(models.dim_product, None, change)
-    wh.dim_date.publish(models.dim_date(), None, change)
-    wh.append(quality.mart_data_quality(), wh.mart_path, change)
-    wh.append_audit(quality.run_audit(), change)
-    wh.append(curation.run_summary(), wh.summary_path, change)
-    marks = next_watermark(changes, manifest).join(
-        curation.runs.select("batch_id", "pipeline_run_id", "_extracted_at"), "batch_id")
-    log = marks.select(F.col("pipeline_run_id").alias("run_id"), "batch_id",
-                       F.col("_extracted_at").alias("landed_at"),
-                       F.col("mark_after").alias("mark"),
-                       F.col("_extracted_at").alias("committed_at"), F.lit(change).alias("change"))
-    log.select(*RUN_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(wh.runs_path)
+    marks = {r[0]: r[1] for r in next_watermark(changes, manifest).select("batch_id", "mark_after").collect()}
+    runs = [i for i in runs_in_order(manifest) if i.batch_id in marks]  # one row per batch
+    wh.store_runs(changes.select("batch_id", *RAW_FIELDS), manifest, runs, {i.run_id: marks[i.batch_id] for i in runs},
+                  as_of)
 
 
 def _empty_summary(spark: SparkSession) -> DataFrame:
@@ -61,14 +32,6 @@ def _empty_summary(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def _land_once(rows: DataFrame, folder: str) -> str:
-    """Land ``rows`` unless this batch folder was already landed completely."""
-    spark = rows.sparkSession
-    if path_exists(spark, f"{folder}/_SUCCESS"):
-        return folder
-    return land(rows, folder)
-
-
 def incremental_run(wh: Warehouse, source: DataFrame, run_id: str, load_time: dt.datetime,
                     lookback: dt.timedelta = dt.timedelta(0),
                     mark_override: dt.datetime | None = None) -> DataFrame:
@@ -79,39 +42,34 @@ def incremental_run(wh: Warehouse, source: DataFrame, run_id: str, load_time: dt
     """
     spark = wh.spark
     if wh.is_committed(run_id):
-        return wh._stored_summaries([run_id])
+        return wh.run_summaries([run_id])
     mark = mark_override or wh.stored_mark() or initial_mark()
     rows = extract_changed(source, utc(mark), lookback)
     if rows.isEmpty():
         return _empty_summary(spark)
-    folder = _land_once(rows, batch_folder(wh.raw_root, "incremental", load_time))
-    raw = read_landed(spark, folder)
-    newest = raw.agg(F.max("updated_at")).first()[0]
-    new_mark = max(utc(mark), utc(newest)) if newest is not None else utc(mark)
+    folder, new_mark = RawZone(spark, wh.raw_root).land(rows, "incremental", load_time, utc(mark))
     info = RunInfo(batch_id_for("incremental", load_time), run_id, load_time, "incremental",
                    folder + "/")
-    return wh.apply_run(raw, info, mark=new_mark)
+    return wh.apply_run(read_landed(spark, folder), info, mark=new_mark)
 
 
 def full_load_run(wh: Warehouse, source: DataFrame, run_id: str,
                   load_time: dt.datetime) -> DataFrame:
     """Manual full reload: land a new snapshot, then curate and merge it as one run.
 
-    The snapshot is written to a new folder before anything else changes, so
-    a failed extract leaves earlier batches intact. Known orders come back as
-    UPDATE; the mark becomes the snapshot's newest change time.
+    The snapshot replaces the landed batches before it, once it is written, so
+    a failed extract leaves them intact. Known orders come back as UPDATE; the
+    mark becomes the snapshot's newest change time.
     """
     spark = wh.spark
     if wh.is_committed(run_id):
-        return wh._stored_summaries([run_id])
+        return wh.run_summaries([run_id])
     rows = extract_full(source)
     if rows.isEmpty():
         return _empty_summary(spark)
-    folder = _land_once(rows, batch_folder(wh.raw_root, "full", load_time))
-    raw = read_landed(spark, folder)
-    newest = raw.agg(F.max("updated_at")).first()[0]
+    folder, mark = RawZone(spark, wh.raw_root).land(rows, "full", load_time)
     info = RunInfo(batch_id_for("full", load_time), run_id, load_time, "full", folder + "/")
-    return wh.apply_run(raw, info, mark=newest and utc(newest))
+    return wh.apply_run(read_landed(spark, folder), info, mark=mark)
 
 
 def process_pending(wh: Warehouse, changes: DataFrame, lines: DataFrame,

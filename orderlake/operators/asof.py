@@ -68,21 +68,27 @@ def holders_as_of(intervals: DataFrame, group: Sequence[str]) -> DataFrame:
     return intervals.join(counts, cond).drop(*[f"_g_{c}" for c in g], "at")
 
 
-def running_totals(intervals: DataFrame, runs: DataFrame, run: str,
-                   measures: dict[str, Column]) -> DataFrame:
-    """Per run, the sum of each row measure over the intervals current at that run.
-
-    ``runs`` lists every run (column ``run``); runs without events carry the
-    previous totals. The window runs over one row per run.
-    """
-    names = list(measures)
-    starts = intervals.select(F.col("valid_from").alias(run),
-                              *[measures[n].cast("bigint").alias(n) for n in names])
-    ends = intervals.where(F.col("valid_to").isNotNull()).select(
-        F.col("valid_to").alias(run), *[(-measures[n].cast("bigint")).alias(n) for n in names])
-    deltas = starts.unionByName(ends).groupBy(run).agg(*[F.sum(n).alias(n) for n in names])
-    upto = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    every = runs.select(run).unionByName(deltas.select(run)).distinct()
-    totals = every.join(deltas, run, "left").select(
-        run, *[F.sum(F.coalesce(F.col(n), F.lit(0))).over(upto).alias(n) for n in names])
-    return totals.join(runs.select(run), run, "left_semi")
+def span_changes(spans: DataFrame, counts: dict[str, Column], keep: Sequence[str] = ()) -> DataFrame:
+    """``counts`` of each row, added ``at`` its valid_from and taken back at its valid_to."""
+    starts = spans.select(*keep, F.col("valid_from").alias("at"),
+                          *[c.cast("bigint").alias(n) for n, c in counts.items()])
+    ends = spans.where(F.col("valid_to").isNotNull()).select(
+        *keep, F.col("valid_to").alias("at"), *[(-c.cast("bigint")).alias(n) for n, c in counts.items()])
+    return starts.unionByName(ends)
+
+
+def running_counts(changes: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    """The counts of each key from each run ``at`` which they change, at most one row per run."""
+    upto = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_run = changes.groupBy(*keys, "at").agg(*[F.sum(n).alias(n) for n in counts])
+    per_run = per_run.where(" or ".join(f"{n} != 0" for n in counts))  # a row replaced by the next one
+    return per_run.select(*keys, "at", *[F.sum(n).over(upto).alias(n) for n in counts])
+
+
+def presence(spans: DataFrame, key: str) -> DataFrame:
+    """The runs [valid_from, valid_to) during which some row holds each value of ``key``."""
+    by_key = Window.partitionBy(key).orderBy("at")
+    held = running_counts(span_changes(spans, {"n": F.lit(1)}, [key]), [key], ["n"]).withColumn("here", F.col("n") > 0)
+    turns = held.withColumn("was", F.coalesce(F.lag("here").over(by_key), F.lit(False))).where("here != was")
+    return turns.withColumn("valid_to", F.lead("at").over(by_key)).where("here").select(
+        key, F.col("at").alias("valid_from"), "valid_to")

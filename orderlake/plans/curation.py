@@ -11,20 +11,19 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions import amount, is_valid_status, is_weekend_day, normalize_status, to_cents
 from orderlake.operators.classify import classify
 from orderlake.operators.latest import latest_per_key
-from orderlake.operators.joins import semi_join_null_safe
 from orderlake.operators.materialize import materialize
 from orderlake.operators.sizing import broadcast_if_small
 from orderlake.schemas import (
-    BUSINESS_KEY, CURATED_COLUMNS, INSERT, INVALID_STATUS, INVALID_VALUES, MISSING_ORDER_ID,
-    QUARANTINE_COLUMNS, RUN_SUMMARY_COLUMNS, UPDATE,
+    CURATED_COLUMNS, INSERT, INVALID_STATUS, INVALID_VALUES, MISSING_ORDER_ID, QUARANTINE_COLUMNS,
+    RAW_FIELDS, RUN_SUMMARY_COLUMNS, UPDATE,
 )
-from orderlake.sources.runs import runs_of
+from orderlake.sources.runs import runs_of, sequence_runs
 
 RUN_COLUMNS = ["run_seq", "batch_id", "pipeline_run_id", "_extracted_at"]
 
@@ -45,7 +44,7 @@ def status_spellings(changes: DataFrame) -> DataFrame:
     )
 
 
-def accepted_values(classified: DataFrame) -> DataFrame:
+def accepted_values(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Accepted rows typed as curated values (ids parsed, price in cents)."""
     return classified.where(F.col("reason").isNull()).select(
         *RUN_COLUMNS,
@@ -57,6 +56,7 @@ def accepted_values(classified: DataFrame) -> DataFrame:
         F.col("status_norm").alias("status"),
         "created_at",
         "updated_at",
+        *carry,
     )
 
 
@@ -140,6 +140,16 @@ class Curation:
         run_cols = self.runs.select(*RUN_COLUMNS)
         return latest.join(run_cols, "run_seq")
 
+    def rows_to_keep(self) -> DataFrame:
+        """What a stored run keeps of its accepted rows: the latest version of each order, how
+        many rows it stands for, and the fields beyond the known ones, as JSON text."""
+        extra = [c for c in self.changes.columns if c not in (*RAW_FIELDS, "batch_id")]
+        fields = F.to_json(F.struct(*extra)) if extra else F.lit(None).cast("string")
+        accepted = accepted_values(self.classified.withColumn("extra", fields), ("extra",))
+        best = accepted.groupBy("batch_id", "order_id").agg(
+            F.max(F.struct(*DEDUP_ORDER, "extra")).alias("best"), F.count("*").alias("n_rows"))
+        return best.select("batch_id", "order_id", "best.*", "n_rows")
+
     def _tag(self, rows: DataFrame) -> DataFrame:
         """record_type and first_seen_at from each order's earliest accepting run."""
         per_order = Window.partitionBy("order_id")
@@ -198,33 +208,33 @@ class Curation:
             F.to_date("updated_at").alias("order_date"),
         ).select(*QUARANTINE_COLUMNS)
 
+    @cached_property
+    def row_counts(self) -> DataFrame:
+        """Landed rows per run (run_seq) and rejection reason, null for accepted ones: n."""
+        return self.classified.groupBy("run_seq", "reason").agg(F.count("*").alias("n"))
+
     def run_summary(self) -> DataFrame:
         """Per-run accounting of input, rejected, accepted and curated rows."""
-        reason = F.col("reason")
-        inputs = self.classified.groupBy("pipeline_run_id", "batch_id").agg(
-            F.count("*").alias("input_rows"),
-            F.count_if(reason == MISSING_ORDER_ID).alias("missing_order_id_rows"),
-            F.count_if(reason == INVALID_VALUES).alias("invalid_value_rows"),
-            F.count_if(reason == INVALID_STATUS).alias("invalid_status_rows"),
-            F.count_if(reason.isNotNull()).alias("quarantine_rows"),
-            F.count_if(reason.isNull()).alias("accepted_rows"),
+        reason, n = F.col("reason"), F.col("n")
+
+        def rows(which: Column, name: str) -> Column:
+            return F.coalesce(F.sum(F.when(which, n)), F.lit(0)).alias(name)
+
+        inputs = self.row_counts.groupBy("run_seq").agg(
+            F.sum("n").alias("input_rows"),
+            rows(reason == MISSING_ORDER_ID, "missing_order_id_rows"),
+            rows(reason == INVALID_VALUES, "invalid_value_rows"),
+            rows(reason == INVALID_STATUS, "invalid_status_rows"),
+            rows(reason.isNotNull(), "quarantine_rows"),
+            rows(reason.isNull(), "accepted_rows"),
         )
-        kept = self.curated.groupBy("pipeline_run_id").agg(
+        kept = self.curated.groupBy("run_seq").agg(
             F.count("*").alias("curated_rows"),
             F.count_if(F.col("record_type") == INSERT).alias("insert_rows"),
             F.count_if(F.col("record_type") == UPDATE).alias("update_rows"),
         )
-        zero = F.lit(0).cast("bigint")
-        return (
-            inputs.join(kept, "pipeline_run_id", "left")
-            .select(
-                *[c for c in RUN_SUMMARY_COLUMNS if c not in ("curated_rows", "insert_rows",
-                                                               "update_rows")],
-                *[F.coalesce(F.col(c), zero).alias(c) for c in ("curated_rows", "insert_rows",
-                                                                "update_rows")],
-            )
-            .select(*RUN_SUMMARY_COLUMNS)
-        )
+        ids = self.runs.select("run_seq", "pipeline_run_id", "batch_id")
+        return inputs.join(kept, "run_seq", "left").join(ids, "run_seq").fillna(0).select(*RUN_SUMMARY_COLUMNS)
 
 
 # DuckDB SQL stating the same curation rules over the stored tables, used to
@@ -366,61 +376,42 @@ SELECT i.pipeline_run_id, i.batch_id, i.input_rows, i.missing_order_id_rows, i.i
 FROM inputs i LEFT JOIN kept k ON i.pipeline_run_id = k.pipeline_run_id"""
 
 
-class ContinuedCuration(Curation):
-    """New runs curated on top of a stored zone, reading only the stored rows they can affect.
+class StoredCuration(Curation):
+    """All stored runs, from the rows kept of each: every table follows as if curated together.
 
-    ``stored_zone`` holds the curated columns with ``first_seen_at`` and ``first_run_id``. Its
-    related rows enter as run 0. Runs are ordered by load time, so a run recovered after later
-    ones is tagged and merged as if it had come in its place. A run that is applied again
-    replaces the rows it stored before.
+    ``log`` has one row per run that counts. Which runs those are is the reader's choice: without
+    some of them, the tables are those that the other runs alone would have given.
     """
 
-    def __init__(self, changes: DataFrame, manifest: DataFrame, stored_zone: DataFrame | None):
-        super().__init__(changes, manifest, ("curated",))
-        self.stored_zone = stored_zone
+    def __init__(self, log: DataFrame, accepted: DataFrame, rejected: DataFrame,
+                 materialize: tuple[str, ...] = ()):
+        self.log, self._accepted, self._rejected = log, accepted, rejected
+        self.materialize = materialize
 
     @cached_property
-    def new_rows(self) -> DataFrame:
-        """The latest accepted version per new run and order."""
-        return materialize(with_derived(self._latest_per_run()), "new-rows")
+    def runs(self) -> DataFrame:
+        return broadcast_if_small(sequence_runs(self.log).select(
+            "run_seq", "batch_id", F.col("run_id").alias("pipeline_run_id"), F.col("landed_at").alias("_extracted_at"),
+            "mode", "write", "input_rows"))
 
     @cached_property
-    def related(self) -> DataFrame | None:
-        """Stored rows of the new rows' orders, and all that share an old or new business key."""
-        if self.stored_zone is None:
-            return None
-        own = self.stored_zone.join(self.new_rows.select("order_id"), "order_id", "left_semi")
-        keys = own.select(*BUSINESS_KEY).unionByName(self.new_rows.select(*BUSINESS_KEY)).distinct()
-        return materialize(semi_join_null_safe(self.stored_zone, keys, BUSINESS_KEY), "related")
+    def present_runs(self) -> DataFrame:
+        with_rows = self.runs.where(F.col("input_rows") > 0)
+        return with_rows.withColumn("run_number", F.row_number().over(Window.orderBy("run_seq")))
+
+    def _of_runs(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.runs.select(*RUN_COLUMNS, "write"), ["batch_id", "write"])
+
+    def _latest_per_run(self) -> DataFrame:
+        return self._of_runs(self._accepted).drop("write", "n_rows")
 
     @cached_property
-    def curated(self) -> DataFrame:
-        rows = self.new_rows.select("*", F.col("_extracted_at").alias("_first_seen"),
-                                    F.col("pipeline_run_id").alias("_first_run"))
-        if self.related is not None:
-            rows = rows.unionByName(self.related.select(
-                F.lit(0).alias("run_seq"), F.lit(None).cast("string").alias("batch_id"),
-                *[c for c in CURATED_COLUMNS if c != "record_type"],
-                F.col("first_seen_at").alias("_first_seen"), F.col("first_run_id").alias("_first_run")))
-        first = F.min(F.struct("_first_seen", "run_seq", "_first_run")).over(Window.partitionBy("order_id"))
-        tagged = rows.withColumn("_first", first).select(
-            *[c for c in rows.columns if c not in ("_first_seen", "_first_run")],
-            F.col("_first._first_seen").alias("first_seen_at"),
-            F.col("_first._first_run").alias("first_run_id"),
-            F.when(F.col("pipeline_run_id") == F.col("_first._first_run"), F.lit(INSERT))
-            .otherwise(F.lit(UPDATE)).alias("record_type"))
-        applied = self.runs.select("pipeline_run_id", F.col("run_seq").alias("_applied_as"))
-        kept = tagged.join(applied, "pipeline_run_id", "left").where(
-            F.col("_applied_as").isNull() | (F.col("_applied_as") == F.col("run_seq")))
-        return self._maybe_materialize(kept.drop("_applied_as"), "curated")
+    def row_counts(self) -> DataFrame:
+        accepted = self._of_runs(self._accepted).groupBy("run_seq").agg(F.sum("n_rows").alias("n"))
+        rejected = self._of_runs(self._rejected).groupBy("run_seq", F.col("rejection_reason").alias("reason")).agg(
+            F.count("*").alias("n"))
+        return rejected.unionByName(accepted, allowMissingColumns=True)
 
-    def ranked(self) -> DataFrame:
-        by_load_time = F.struct((-F.unix_micros("_extracted_at")).alias("load"),
-                                (-F.col("run_seq")).alias("run"))
-        return self.curated.withColumn("_earlier", by_load_time)
-
-    def current_orders(self) -> DataFrame:
-        """The zone rows, after the new runs, of every order that is new, changed or related."""
-        rest = [c for c in CURATED_COLUMNS if c not in ("order_id", "updated_at")]
-        return latest_per_key(self.ranked(), ["order_id"], ["updated_at", "_earlier"],
-                              [*rest, "first_seen_at", "first_run_id"]).drop("_earlier")
+    @cached_property
+    def quarantined(self) -> DataFrame:
+        return self._of_runs(self._rejected).select(*QUARANTINE_COLUMNS)

@@ -36,6 +36,23 @@ def closing_runs(runs: DataFrame) -> DataFrame:
         F.col("run_seq").alias("closing_seq"), F.col("pipeline_run_id").alias("closing_run_id"))
 
 
+def zone_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders whose zone row changes when runs are taken out, and how.
+
+    ``removed``: no row is left; ``replaced``: the row of another run holds; ``retagged``: the row
+    stays, but no earlier run accepted the order any more, so it is an insert.
+    """
+    shown = {"run_id": "pipeline_run_id", "status": "status", "total_amount": "total_amount", "tag": "record_type"}
+    old = before.select("order_id", *[F.col(c).alias(f"old_{n}") for n, c in shown.items()])
+    new = after.select("order_id", *[F.col(c).alias(f"new_{n}") for n, c in shown.items()])
+    effect = (F.when(F.col("new_run_id").isNull(), F.lit("removed"))
+              .when(F.col("new_run_id") != F.col("old_run_id"), F.lit("replaced"))
+              .when(F.col("new_tag") != F.col("old_tag"), F.lit("retagged")))
+    return old.join(new, "order_id", "left").withColumn("effect", effect).where(F.col("effect").isNotNull()).select(
+        "order_id", "effect", "old_run_id", "new_run_id", "old_status", "new_status", "old_total_amount",
+        "new_total_amount")
+
+
 def revenue_restatement(curation: Curation) -> DataFrame:
     """Revenue of each closed day when first reported and now, split by what moved it.
 
@@ -215,3 +232,18 @@ SELECT g.*, CASE WHEN n.order_id IS NULL THEN 'new_order'
   THEN 'changed' ELSE 'unchanged' END AS effect
 FROM gained g LEFT JOIN now_zone n ON g.order_id = n.order_id
 JOIN wider_zone w ON g.order_id = w.order_id"""
+
+
+WITHDRAW_RUNS_SQL = f"""WITH {CURATION_CTES},
+others AS (SELECT * EXCLUDE (record_type), CASE WHEN run_seq > min(run_seq) OVER (PARTITION BY order_id)
+    THEN 'UPDATE' ELSE 'INSERT' END AS record_type FROM curated
+  WHERE _extracted_at < TIMESTAMPTZ '2024-02-01 00:00:00+00' OR _extracted_at >= TIMESTAMPTZ '2024-03-01 00:00:00+00'),
+before AS (SELECT * FROM curated
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, run_seq) = 1),
+after AS (SELECT * FROM others
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, run_seq) = 1)
+SELECT b.order_id, CASE WHEN a.order_id IS NULL THEN 'removed' WHEN a.run_seq <> b.run_seq THEN 'replaced'
+    ELSE 'retagged' END AS effect, b.pipeline_run_id AS old_run_id, a.pipeline_run_id AS new_run_id,
+  b.status AS old_status, a.status AS new_status, b.total_amount AS old_total_amount, a.total_amount AS new_total_amount
+FROM before b LEFT JOIN after a ON a.order_id = b.order_id
+WHERE a.order_id IS NULL OR a.run_seq <> b.run_seq OR a.record_type <> b.record_type"""

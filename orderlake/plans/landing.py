@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.operators.sizing import broadcast_if_small
 from orderlake.plans.curation import Curation
-from orderlake.schemas import RAW_FIELDS
+from orderlake.schemas import FACT_COLUMNS, RAW_FIELDS
 from orderlake.sources.landed import assign_batches, is_object_line, parse_lines
 from orderlake.sources.runs import batches
 
+MAX_EXTRA_KEYS = 1000
+
 
 def batch_states(manifest: DataFrame) -> DataFrame:
     """One row per batch with its fields and the status of its highest attempt."""
@@ -70,27 +73,26 @@ def process_pending(changes: DataFrame, lines: DataFrame, manifest: DataFrame) -
         *curation.curated_rows().columns)
 
 
-def extra_fields(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Keys of landed lines beyond the eight raw fields, per order and change time.
+def extra_keys(lines: DataFrame) -> list[str]:
+    """Names of keys in landed lines that are neither raw fields nor columns of the fact.
 
-    The set of extra keys is read from the data (a handful of names, so it
-    is collected to build the parse schema); values are kept as JSON text.
-    One row per (order_id, updated_at): the latest line wins.
+    They become columns, so more than ``MAX_EXTRA_KEYS`` of them are an error.
     """
-    from orderlake.functions import parse_id
-    from orderlake.operators.latest import latest_per_key
-    from pyspark.sql import types as T
-
+    known = [c.lower() for c in (*RAW_FIELDS, *FACT_COLUMNS)]
     body = lines.where((F.col("line") != "") & is_object_line(F.col("line")))
-    keys = body.select(F.explode(F.json_object_keys("line")).alias("k")).distinct()
-    known = {f.lower() for f in RAW_FIELDS}
-    extra = sorted(r[0] for r in keys.collect() if r[0].lower() not in known)
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in extra]
-                          + [T.StructField(f, T.StringType()) for f in ("order_id", "updated_at")])
-    parsed = parse_lines(body, keep=("line",)).select(
-        parse_id(F.col("order_id")).alias("order_id"), "updated_at", "file_path", "line_no",
-        F.from_json("line", schema).alias("_x"))
-    rows = parsed.where(F.col("order_id").isNotNull()).select(
-        "order_id", "updated_at", "file_path", "line_no", *[F.col(f"_x.{k}").alias(k) for k in extra])
-    return latest_per_key(rows, ["order_id", "updated_at"], ["file_path", "line_no"], extra) \
-        .drop("file_path", "line_no")
+    keys = body.select(F.explode(F.json_object_keys("line")).alias("k")).where(~F.lower("k").isin(known)).distinct()
+    found = sorted(r[0] for r in keys.limit(MAX_EXTRA_KEYS + 1).collect())
+    if len(found) > MAX_EXTRA_KEYS:
+        raise ValueError(f"landed lines hold more than {MAX_EXTRA_KEYS} different extra keys")
+    return found
+
+
+def landed_changes_with_extras(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``landed_changes`` with the extra keys of the lines as text columns."""
+    extra = T.StructType([T.StructField(k, T.StringType()) for k in extra_keys(lines)])
+    owned = assign_batches(lines, batches(manifest))
+    parsed = parse_lines(owned.withColumn("text", F.col("line")), keep=("batch_id", "text"))
+    if not len(extra):
+        return parsed.select("batch_id", *RAW_FIELDS)
+    return parsed.withColumn("extra", F.from_json(F.when(~F.col("malformed"), F.col("text")), extra)).select(
+        "batch_id", *RAW_FIELDS, "extra.*")

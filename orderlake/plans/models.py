@@ -76,7 +76,11 @@ def group_sizes(df: DataFrame, group: list[str], name: str = "group_size") -> Da
 
 def orders_quality_flags(enriched: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Enriched rows with validity and business-duplicate flags; no row dropped."""
-    sized = group_sizes(enriched, BUSINESS_KEY, "_same_key")
+    return flag_rows(group_sizes(enriched, BUSINESS_KEY, "_same_key"), carry)
+
+
+def flag_rows(sized: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Flags of enriched rows that carry ``_same_key``, the number of orders with their business key."""
     valid_q = F.coalesce(F.col("quantity") > 0, F.lit(False))
     valid_p = F.coalesce(F.col("unit_price") >= 0, F.lit(False))
     dup = F.col("_same_key") > 1
@@ -195,8 +199,12 @@ class Models:
 
     @cached_property
     def fact(self) -> DataFrame:
-        carry = ("first_seen_at",)
-        return fact_from_flags(orders_quality_flags(self._enriched_with(carry), carry))
+        return self.fact_with()
+
+    def fact_with(self, *extra: str) -> DataFrame:
+        """The order fact with further columns of the zone."""
+        carry = ("first_seen_at", *extra)
+        return fact_from_flags(orders_quality_flags(self._enriched_with(carry), carry), [*FACT_COLUMNS, *extra])
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -211,7 +219,7 @@ class Models:
         return dim_product(self.enriched)
 
     def dim_date(self) -> DataFrame:
-        return dim_date(self.curation.changes.sparkSession, self.as_of)
+        return dim_date(self.curation.runs.sparkSession, self.as_of)
 
 
 # DuckDB SQL stating the modelled tables over the curation CTEs, used to test

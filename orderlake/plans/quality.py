@@ -1,25 +1,30 @@
 """Data checks, the per-run quality mart and the run audit.
 
 The 37 assertions run on the final tables (``run_data_checks``). The mart and
-the audit need each run's outcome as the tables stood right after that run;
-those come from the as-of intervals of ``orderlake.operators.asof`` in one
+the audit need each run's outcome as the tables stood right after that run
+(``check_results``); those come from the as-of intervals of ``orderlake.operators.asof`` in one
 pass over all runs, not from replaying the runs.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.ratios import percent
-from orderlake.operators.asof import holders_as_of, running_totals, version_intervals
+from orderlake.operators.asof import (
+    holders_as_of, presence, running_counts, span_changes, version_intervals,
+)
+from orderlake.operators.materialize import materialize
 from orderlake.plans.curation import Curation
-from orderlake.plans.models import Models, orders_enriched, stg_orders
+from orderlake.plans.models import (
+    Models, fact_from_flags, flag_rows, orders_enriched, product_category, stg_orders,
+)
 from orderlake.schemas import (
-    BUSINESS_KEY, CURATED_COLUMNS, INSERT, INVALID_STATUS, INVALID_VALUES, MART_COLUMNS,
+    BUSINESS_KEY, CURATED_COLUMNS, FACT_COLUMNS, INSERT, INVALID_STATUS, INVALID_VALUES, MART_COLUMNS,
     STATUSES, UPDATE,
 )
 
@@ -116,56 +121,118 @@ def evaluate_assertions(tables: dict[str, DataFrame]) -> DataFrame:
                       (F.col("failing_rows") == 0).alias("passed"))
 
 
-def row_measures(rows: DataFrame) -> dict[str, Column]:
-    """A 0/1 failure measure per row-local assertion on the order tables."""
-    flags = {f"m{i}": row_failure(a) for i, a in enumerate(ASSERTIONS)
-             if a.model in ("stg_orders", "orders_enriched", "fact_orders") and a.column in rows.columns}
-    return {name: flag.cast("int") for name, flag in flags.items() if flag is not None}
+# The tables that are followed over the runs, and the models whose assertions read them. Staging,
+# enriched and flagged orders have the rows of the fact.
+TRACKED = {
+    "fact_orders": ("stg_orders", "orders_enriched", "orders_quality_flags", "fact_orders"),
+    "dim_product": ("dim_product",),
+    "dim_date": ("dim_date",),
+    "mart_data_quality": ("mart_data_quality",),
+}
 
 
-def count_row_failures(zone: DataFrame) -> int:
-    """Row-local assertion failures over zone rows."""
-    rows = orders_enriched(stg_orders(zone))
-    total = sum(row_measures(rows).values(), F.lit(0))
-    return rows.agg(F.coalesce(F.sum(total), F.lit(0))).first()[0]
+def _listed(measures: dict[int, str]) -> Column:
+    """One row per assertion: its place ``k`` and the ``change`` of its failing rows."""
+    return F.inline(F.array(*[F.struct(F.lit(k).alias("k"), F.col(c).alias("change")) for k, c in measures.items()]))
 
 
-class Quality:
-    """Checks, mart and audit over one ``Models``.
+def _repeated_and_orphans(tables: dict[str, DataFrame]) -> DataFrame:
+    """Changes of assertions over several rows, from the running counts of each table's keys.
 
-    ``other_failures`` counts row failures in stored orders that the curation does not hold.
+    Products count the orders that name them as well, to find those that are not listed.
+    """
+    unique = {k: a for k, a in enumerate(ASSERTIONS) if a.test == "unique"}
+    column = {table: next(a.column for a in unique.values() if a.model in models) for table, models in TRACKED.items()}
+
+    def counted(table: str, key: str, part: str, **counts: int) -> DataFrame:
+        changes = span_changes(tables[table], {n: F.lit(v) for n, v in counts.items()}, [key])
+        return changes.select(F.lit(part).alias("part"), F.col(key).cast("string").alias("key"), "at", *counts)
+
+    keys = [counted(table, key, table, rows=1, orders=0) for table, key in column.items()]
+    keys.append(counted("fact_orders", "product_id", "dim_product", rows=0, orders=1))
+    held = running_counts(reduce(DataFrame.unionByName, keys), ["part", "key"], ["rows", "orders"])
+    failing = {"repeated": F.when(F.col("rows") > 1, F.col("rows")),
+               "orphans": F.when((F.col("part") == "dim_product") & (F.col("rows") == 0), F.col("orders"))}
+    failing = {n: F.when(F.col("key").isNotNull(), F.coalesce(f, F.lit(0))).otherwise(0) for n, f in failing.items()}
+    before = Window.partitionBy("part", "key").orderBy("at")
+    values = held.select("part", "key", "at", *[f.alias(n) for n, f in failing.items()])
+    changes = values.select("part", "at", *[(F.col(n) - F.lag(n, 1, 0).over(before)).alias(n) for n in failing])
+    sums = changes.groupBy("part", "at").agg(*[F.sum(n).alias(n) for n in failing])
+    table_of = {model: table for table, models in TRACKED.items() for model in models}
+    parts = [sums.where(F.col("part") == table).select("at", _listed(
+        {k: "repeated" for k, a in unique.items() if table_of[a.model] == table})) for table in TRACKED]
+    orphans = {k: "orphans" for k, a in enumerate(ASSERTIONS) if a.test == "relationships"}
+    return reduce(DataFrame.unionByName, [*parts, sums.where("part = 'dim_product'").select("at", _listed(orphans))])
+
+
+def results_per_run(tables: dict[str, DataFrame], runs: DataFrame) -> DataFrame:
+    """run_seq, model, column_name, test, failing_rows and passed: every assertion after every run.
+
+    The rows of ``tables`` carry the runs [valid_from, valid_to) during which they were there.
+    Failures are summed as changes in run order, so no run's tables are rebuilt.
     """
+    changes = [materialize(_repeated_and_orphans(tables), "key-changes")]
+    for table, models in TRACKED.items():
+        local = {k: row_failure(a) for k, a in enumerate(ASSERTIONS) if a.model in models and row_failure(a) is not None}
+        sums = span_changes(tables[table], {f"f{k}": c for k, c in local.items()}).groupBy("at").agg(
+            *[F.sum(f"f{k}").alias(f"f{k}") for k in local])
+        changes.append(sums.select("at", _listed({k: f"f{k}" for k in local})))
+    every = runs.select(F.col("run_seq").alias("at"), F.explode(F.array(*map(F.lit, range(len(ASSERTIONS))))).alias("k"),
+                        F.lit(0).alias("change"), F.lit(True).alias("shown"))
+    per_run = reduce(DataFrame.unionByName, changes).unionByName(every, allowMissingColumns=True).groupBy("k", "at").agg(
+        F.sum("change").alias("change"), F.max("shown").alias("shown"))
+    upto = Window.partitionBy("k").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    names = F.array(*[F.struct(F.lit(a.model).alias("model"), F.lit(a.column).alias("column_name"),
+                               F.lit(a.test).alias("test")) for a in ASSERTIONS])
+    return per_run.withColumn("failing_rows", F.sum("change").over(upto)).where("shown").select(
+        F.col("at").alias("run_seq"), names[F.col("k")].alias("a"), "failing_rows").select(
+        "run_seq", "a.*", "failing_rows", (F.col("failing_rows") == 0).alias("passed"))
+
+
+class Quality:
+    """Checks, mart and audit over one ``Models``."""
 
-    def __init__(self, models: Models, other_failures: int = 0):
+    def __init__(self, models: Models):
         self.models = models
-        self.other_failures = other_failures
         self.curation: Curation = models.curation
 
     # ---- per-run state -------------------------------------------------
     @cached_property
     def intervals(self) -> DataFrame:
-        """Each order's zone row after every run that curated it, with its run interval."""
+        """Each order's zone row after every run that curated it, with its run interval.
+
+        Stored, as the checks and the duplicates read it several times.
+        """
         cols = [c for c in CURATED_COLUMNS if c != "order_id"]
-        return version_intervals(self.curation.ranked(), "order_id", "run_seq", ["updated_at", "_earlier"], cols)
+        return materialize(version_intervals(
+            self.curation.ranked(), "order_id", "run_seq", ["updated_at", "_earlier"], cols), "intervals")
 
     @cached_property
-    def run_status(self) -> DataFrame:
-        """run_seq, failing (row failures across the as-of tables), dbt_test_status.
-
-        Row-local assertions are summed over the rows current at each run. The
-        uniqueness and relationship assertions hold by construction of the
-        as-of tables (one interval per order and run; dimensions grouped from
-        the same rows), and the mart rate is null only for a run without rows,
-        which a landed batch never is.
-        """
+    def check_results(self) -> DataFrame:
+        """Every assertion on the tables as they stood right after each run."""
         spans = ("valid_from", "valid_to")
-        rows = orders_enriched(stg_orders(self.intervals, spans), spans)
-        measures = row_measures(rows)
-        totals = running_totals(rows, self.curation.present_runs, "run_seq", measures)
-        failing = sum((F.col(n) for n in measures), F.lit(self.other_failures))
-        return totals.select(
-            "run_seq", failing.alias("failing"),
-            F.when(failing == 0, F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("dbt_test_status"))
+        sized = orders_enriched(stg_orders(self.intervals, spans), spans).withColumn("_same_key", F.lit(1))
+        fact = fact_from_flags(flag_rows(sized, spans), [*(c for c in FACT_COLUMNS if c != "first_seen_at"), *spans])
+        products = presence(fact, "product_id")
+        always = (F.lit(0).alias("valid_from"), F.lit(None).cast("int").alias("valid_to"))
+        return results_per_run({
+            "fact_orders": fact,
+            "dim_product": products.withColumn("product_category", product_category(F.col("product_id"))),
+            "dim_date": self.models.dim_date().select("*", *always),
+            "mart_data_quality": self.counts_per_run.select("*", F.col("run_seq").alias("valid_from"), always[1]),
+        }, self.counts_per_run)
+
+    def check_results_per_run(self) -> DataFrame:
+        """``check_results`` by run id."""
+        runs = self.counts_per_run.select("run_seq", "pipeline_run_id")
+        return self.check_results.join(runs, "run_seq").select(
+            "pipeline_run_id", "model", "column_name", "test", "failing_rows", "passed")
+
+    @cached_property
+    def run_status(self) -> DataFrame:
+        """run_seq and dbt_test_status: passed when all assertions hold after the run."""
+        return self.check_results.groupBy("run_seq").agg(
+            F.when(F.bool_and("passed"), F.lit(PASSED)).otherwise(F.lit(FAILED)).alias("dbt_test_status"))
 
     @cached_property
     def duplicates_per_run(self) -> DataFrame:
@@ -174,50 +241,50 @@ class Quality:
         return held.groupBy(F.col("valid_from").alias("run_seq")).agg(
             F.count_if(F.col("holders") > 1).alias("duplicate_rows"))
 
-    # ---- tables ---------------------------------------------------------
-    def mart_data_quality(self) -> DataFrame:
-        """One frozen row of quality metrics per run, fully rejected runs included."""
+    @cached_property
+    def counts_per_run(self) -> DataFrame:
+        """Per run: curated and quarantined rows, by kind and reason, and the quarantine rate.
+
+        Stored, one row per run, as the checks read it several times.
+        """
         cur = self.curation.curated.groupBy("run_seq").agg(
             F.count("*").alias("curated_rows"),
             F.count_if(F.col("record_type") == INSERT).alias("insert_rows"),
             F.count_if(F.col("record_type") == UPDATE).alias("update_rows"),
         )
-        q = self.curation.classified.where(F.col("reason").isNotNull())
-        by_reason = q.groupBy("run_seq", "reason").agg(F.count("*").alias("n"))
-        quarantine = by_reason.groupBy("run_seq").agg(
+        quarantine = self.curation.row_counts.where(F.col("reason").isNotNull()).groupBy("run_seq").agg(
             F.sum("n").alias("quarantine_rows"),
             F.sum(F.when(F.col("reason") == INVALID_VALUES, F.col("n"))).alias("invalid_quantity_count"),
             F.sum(F.when(F.col("reason") == INVALID_STATUS, F.col("n"))).alias("invalid_status_count"),
             F.min(F.struct(-F.col("n"), F.col("reason"))).alias("_mode"),
         )
-        zero = F.lit(0).cast("bigint")
-        runs = self.curation.present_runs
-        joined = (runs.join(cur, "run_seq", "left").join(quarantine, "run_seq", "left")
-                  .join(self.duplicates_per_run, "run_seq", "left")
-                  .join(self.run_status, "run_seq", "left"))
-        c = {k: F.coalesce(F.col(k), zero) for k in (
-            "curated_rows", "insert_rows", "update_rows", "duplicate_rows", "quarantine_rows",
-            "invalid_quantity_count", "invalid_status_count")}
-        total = c["curated_rows"] + c["quarantine_rows"]
-        top = (F.when((c["quarantine_rows"] == 0) & (c["duplicate_rows"] == 0), F.lit(None))
-               .when(c["quarantine_rows"] >= c["duplicate_rows"], F.col("_mode.reason"))
+        runs = self.curation.present_runs.select("run_seq", "pipeline_run_id", "_extracted_at")
+        counted = runs.join(cur, "run_seq", "left").join(quarantine, "run_seq", "left").fillna(0)
+        total = F.col("curated_rows") + F.col("quarantine_rows")
+        return materialize(counted.withColumn("total_rows", total.cast("bigint")).withColumn(
+            "quarantine_rate_pct", percent(F.col("quarantine_rows"), total)), "run-counts")
+
+    def run_quality(self) -> DataFrame:
+        """Each run's quarantine figures and check outcome."""
+        return self.counts_per_run.join(self.run_status, "run_seq", "left").select(
+            "pipeline_run_id", "quarantine_rows", "quarantine_rate_pct",
+            F.coalesce("dbt_test_status", F.lit(SKIPPED)).alias("dbt_test_status"))
+
+    # ---- tables ---------------------------------------------------------
+    def mart_data_quality(self) -> DataFrame:
+        """One frozen row of quality metrics per run, fully rejected runs included."""
+        joined = self.counts_per_run.join(self.duplicates_per_run, "run_seq", "left").join(
+            self.run_status, "run_seq", "left").fillna(0, ["duplicate_rows"])
+        quarantined, duplicates = F.col("quarantine_rows"), F.col("duplicate_rows")
+        top = (F.when((quarantined == 0) & (duplicates == 0), F.lit(None))
+               .when(quarantined >= duplicates, F.col("_mode.reason"))
                .otherwise(F.lit("duplicate")))
         return joined.select(
-            "pipeline_run_id",
+            "*",
             F.to_date("_extracted_at").alias("run_date"),
             F.col("_extracted_at").alias("run_timestamp"),
-            c["curated_rows"].alias("curated_rows"),
-            c["quarantine_rows"].alias("quarantine_rows"),
-            total.cast("bigint").alias("total_rows"),
-            c["insert_rows"].alias("insert_rows"),
-            c["update_rows"].alias("update_rows"),
-            c["duplicate_rows"].alias("duplicate_rows"),
-            c["invalid_quantity_count"].alias("invalid_quantity_count"),
-            c["invalid_status_count"].alias("invalid_status_count"),
-            percent(c["quarantine_rows"], total).alias("quarantine_rate_pct"),
             top.alias("top_rejection_reason"),
-            F.coalesce(F.col("dbt_test_status"), F.lit(SKIPPED)).alias("dbt_test_status"),
-        ).select(*MART_COLUMNS)
+        ).withColumn("dbt_test_status", F.coalesce("dbt_test_status", F.lit(SKIPPED))).select(*MART_COLUMNS)
 
     def tables(self) -> dict[str, DataFrame]:
         m = self.models
@@ -381,8 +448,6 @@ def order_version_history(curation: Curation) -> DataFrame:
     current). A late older version that leaves the stored row in place does
     not start a new row. The window runs over one row per order and run.
     """
-    from pyspark.sql import Window
-
     cur = curation.curated.withColumn("_earlier", -F.col("run_seq"))
     states = version_intervals(cur, "order_id", "run_seq", ["updated_at", "_earlier"],
                                ["pipeline_run_id", "status", "updated_at", "_extracted_at"])

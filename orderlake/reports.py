@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from orderlake.config import new_work_dir
 from orderlake.jobs import extracts
 from orderlake.jobs import runs as job_runs
-from orderlake.jobs.warehouse import Warehouse
-from orderlake.operators import evolve
+from orderlake.jobs.warehouse import Warehouse, runs_in_order
+from orderlake.operators.materialize import materialize
 from orderlake.plans import analytics, capture, history, landing
 from orderlake.plans.curation import Curation, status_spellings
 from orderlake.plans.models import DEFAULT_AS_OF, Models
@@ -111,6 +111,11 @@ def run_data_checks(spark: SparkSession, folder: str) -> DataFrame:
     return _quality(spark, folder).run_data_checks()
 
 
+def check_results_per_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Every assertion's result on the tables as they stood after each run."""
+    return _quality(spark, folder).check_results_per_run()
+
+
 def run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """One audit record per run with its counts and check outcome."""
     return _quality(spark, folder).run_audit()
@@ -138,7 +143,7 @@ def status_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def cdc_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Inserts and updates per run among current fact rows, with run quality."""
     q = _quality(spark, folder)
-    return analytics.cdc_audit(q.models.sales, q.mart_data_quality())
+    return analytics.cdc_audit(q.models.sales, q.run_quality())
 
 
 def rejection_breakdown(spark: SparkSession, folder: str) -> DataFrame:
@@ -351,26 +356,35 @@ def full_load_run(spark: SparkSession, folder: str) -> DataFrame:
     return job_runs.full_load_run(wh, i.source, run_id, load_time)
 
 
+def withdraw_runs(spark: SparkSession, folder: str, since: str = "2024-02-01 00:00:00",
+                  until: str = "2024-03-01 00:00:00") -> DataFrame:
+    """Take the runs landed in [since, until) out of the stored tables; the orders that changes."""
+    _, wh, _ = _bootstrapped(spark, folder)
+    before = materialize(wh.curated_zone(), "before")
+    landed = F.col("landed_at")
+    bad = wh.run_log().where((landed >= F.lit(since).cast("timestamp")) & (landed < F.lit(until).cast("timestamp")))
+    wh.withdraw([r[0] for r in bad.select("run_id").collect()])  # one row per run
+    return history.zone_differences(before, wh.curated_zone())
+
+
 def evolve_fact_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """The order fact after merging the landed batches, carrying their extra fields.
+    """The stored order fact after the landed batches, whose extra fields became columns.
 
-    Landed lines may hold keys beyond the eight raw fields; those become new
-    fact columns (null for orders never seen with them).
+    Landed lines may hold keys beyond the eight raw fields; they are null for orders last seen
+    without them.
     """
-    i = Inputs.at(spark, folder)
-    stored = _models(spark, folder).fact
-    merged = Models(landing.all_batches(i.changes, i.landed_lines, i.manifest)).fact
-    extra = landing.extra_fields(i.landed_lines, i.manifest)
-    incoming = merged.join(stored.select("order_id", "updated_at"), ["order_id", "updated_at"],
-                           "left_anti").join(extra, ["order_id", "updated_at"], "left")
-    return evolve.merge_evolving(stored, incoming, "order_id", "updated_at")
+    i, wh, _ = _bootstrapped(spark, folder)
+    rows = landing.landed_changes_with_extras(i.landed_lines, i.manifest)
+    found = {r[0] for r in rows.select("batch_id").distinct().collect()}  # one row per batch
+    wh.apply_runs(rows, [run for run in runs_in_order(i.manifest) if run.batch_id in found])
+    return wh.fact_orders()
 
 
 def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's stored versions and the runs during which each was current."""
-    from orderlake.plans.quality import order_version_history as history
+    from orderlake.plans.quality import order_version_history as versions
 
-    return history(_curation(spark, folder))
+    return versions(_curation(spark, folder))
 
 
 def run_rejection_trend(spark: SparkSession, folder: str) -> DataFrame:

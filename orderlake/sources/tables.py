@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.config import ensure_utc
@@ -19,6 +20,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds any readable file (listing only, no data is read)."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The four order tables of one folder, read lazily."""

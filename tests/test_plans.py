@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from orderlake import reports
 from orderlake.config import new_work_dir
-from orderlake.jobs.warehouse import Warehouse
+from orderlake.jobs.warehouse import Warehouse, runs_in_order
 from orderlake.plans.capture import most_changed_orders
 from orderlake.sources.extract import extract_changed
 from orderlake.sources.tables import Inputs
+from tests.helpers import changes, manifest, t
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -52,11 +53,9 @@ def test_latest_version_is_combined_map_side(spark, sf0001):
     assert "partial_max(struct(" in text
 
 
-def test_stored_days_are_pruned_when_read(spark):
+def test_only_the_last_rebuild_of_a_dimension_is_read(spark):
     wh = Warehouse(spark, new_work_dir(spark, "plan-test"))
-    rows = spark.createDataFrame(
-        [(1, dt.date(2024, 3, 1)), (2, dt.date(2024, 3, 2))], "order_id bigint, order_date date")
-    wh.zone.publish(rows, [dt.date(2024, 3, 1), dt.date(2024, 3, 2)], "run_1")
-    stored = wh.zone.read(also="run_1")  # the change is not in the run log
-    text = plan_text(stored.where(F.col("order_date") == F.lit(dt.date(2024, 3, 2))))
-    assert "PartitionFilters: [isnotnull(order_date" in text
+    m = manifest(spark, [("b1", t(2, 23))])
+    # An order made up for the test.
+    wh.apply_runs(changes(spark, [("b1", "1", "7", "3", 1, 5.0, "pending", t(1), t(2))]), runs_in_order(m))
+    assert "PartitionFilters: [isnotnull(write" in plan_text(wh.dim_product())
