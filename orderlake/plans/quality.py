@@ -303,18 +303,14 @@ class Quality:
 
     def run_audit(self) -> DataFrame:
         """One audit record per run: real counts and the run's check outcome."""
-        summary = self.curation.run_summary()
-        return (
-            self.curation.present_runs.join(summary.drop("batch_id"), "pipeline_run_id")
-            .join(self.run_status, "run_seq", "left")
-            .select(
-                F.col("run_number").cast("bigint").alias("id"),
-                F.col("pipeline_run_id").alias("run_id"),
-                F.to_date("_extracted_at").alias("run_date"),
-                "curated_rows", "quarantine_rows",
-                F.coalesce(F.col("dbt_test_status"), F.lit(SKIPPED)).alias("dbt_test_status"),
-                F.current_timestamp().alias("created_at"),
-            )
+        runs = self.counts_per_run.withColumn("run_number", F.row_number().over(Window.orderBy("run_seq")))
+        return runs.join(self.run_status, "run_seq", "left").select(
+            F.col("run_number").cast("bigint").alias("id"),
+            F.col("pipeline_run_id").alias("run_id"),
+            F.to_date("_extracted_at").alias("run_date"),
+            "curated_rows", "quarantine_rows",
+            F.coalesce(F.col("dbt_test_status"), F.lit(SKIPPED)).alias("dbt_test_status"),
+            F.current_timestamp().alias("created_at"),
         )
 
 
