@@ -3,15 +3,16 @@
 Three kinds are reported wherever they stand: assignments to password-like names, access key
 identifiers and long hexadecimal strings. A long random-looking string, a user name or an
 endpoint is harmless alone. Such parts are joined by distance: a weak secret is reported if an
-identifier or an endpoint begins within the same scope, and so are the identifiers and
-endpoints near a secret.
+identifier or an endpoint stands within the scope before or after it, and so are the identifiers and
+endpoints near a secret. Overlapping parts do not complement each other, and a long string inside
+an endpoint, as in the path of a document link, is part of that endpoint and no secret.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -44,10 +45,26 @@ class Span(NamedTuple):
     end: int
 
 
-def _near(span: Span, starts: list[int]) -> bool:
-    """Whether one of the sorted starts lies within the scope around a span."""
-    at = bisect_left(starts, span.start - SCOPE_CHARS)
-    return at < len(starts) and starts[at] <= span.end + SCOPE_CHARS
+class Places:
+    """Where parts of some kinds stand, to find those near a span but not overlapping it."""
+
+    def __init__(self, spans: Iterable[Span]) -> None:
+        spans = list(spans)
+        self._starts, self._ends = sorted(s.start for s in spans), sorted(s.end for s in spans)
+
+    def near(self, span: Span) -> bool:
+        """Whether a part ends in the scope before the span or starts in the scope after it."""
+        before = bisect_left(self._ends, span.start - SCOPE_CHARS)
+        after = bisect_left(self._starts, span.end)
+        return (before < len(self._ends) and self._ends[before] <= span.start) or (
+            after < len(self._starts) and self._starts[after] <= span.end + SCOPE_CHARS)
+
+
+def _outside(parts: list[Span], holders: list[Span]) -> list[Span]:
+    """The parts that do not start inside one of the holders; both are in text order."""
+    starts = [h.start for h in holders]
+    places = [bisect_right(starts, p.start) - 1 for p in parts]
+    return [p for p, k in zip(parts, places) if k < 0 or holders[k].end <= p.start]
 
 
 def find_spans(text: str) -> list[Span]:
@@ -68,10 +85,11 @@ def find_spans(text: str) -> list[Span]:
     if not (identifiers or endpoints or any(s.kind == 1 for s in base)):
         return sorted(base)
     weak = [Span(m.start(), 3, m.end()) for m in WEAK_SECRET.finditer(text)] if long_words else []
-    complements = sorted(s.start for s in [*identifiers, *endpoints, *base] if s.kind in (1, 4, 5))
-    linked = [s for s in weak if _near(s, complements)]
-    secrets = sorted(s.start for s in [*linked, *base] if s.kind in (0, 2, 3))
-    return sorted([*base, *linked, *(s for s in identifiers + endpoints if _near(s, secrets))])
+    complements = Places(s for s in [*identifiers, *endpoints, *base] if s.kind in (1, 4, 5))
+    linked = [s for s in _outside(weak, endpoints) if complements.near(s)]
+    hashes = _outside([s for s in base if s.kind == 2], endpoints)
+    secrets = Places([*linked, *hashes, *(s for s in base if s.kind == 0)])
+    return sorted([*base, *linked, *(s for s in identifiers + endpoints if secrets.near(s))])
 
 
 def mask_spans(text: str, spans: list[Span]) -> str:
@@ -107,7 +125,10 @@ def _masked(texts: pd.Series) -> pd.Series:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """The documents with every reported span masked, in the columns they came with."""
+    """The documents with every reported span masked, in the columns they came with.
+
+    A null text stays null.
+    """
     masked = docs.withColumn("text", _masked("text"))
     if "n_chars" in docs.columns:
         masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
