@@ -7,8 +7,9 @@ uses them, only the rarest word of each window is joined to the documents' words
 position of the word fixes where the window would have to start. The candidate is then
 compared with the document word by word. Windows with a word no document has are dropped.
 
-The item side is broadcast in blocks of a fixed number of rows, so its size is bounded
-however many items there are; document texts are never shuffled.
+The item side is broadcast in blocks of a fixed number of rows, each holding at most the 19
+words around a prefix word, so its size is bounded however many items there are and however
+long they are; document texts are never shuffled.
 
 Defined results: a null or wordless text has no words and no hits; repeated rows each get
 a result; wordless items match nothing; empty tables give no rows or no hits.
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlake.operators.materialize import materialize
 
 WINDOW_WORDS = 10
-# Rows of the item side broadcast at once; a row holds the words of one item.
+# Rows of the item side broadcast at once.
 BLOCK_ROWS = 50_000
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -38,31 +39,38 @@ def words_of(text: Column) -> Column:
 
 
 def _window_prefixes(docs: DataFrame, items: DataFrame, window: int) -> DataFrame:
-    """One row per item and prefix word: word, at (its place in the item), the item's
-    words, and the starts of the windows whose rarest word it is."""
-    listed = (items.select(F.col("item_id"), words_of(F.col("text")).alias("item"))
-              .where(F.size("item") > 0).distinct())
-    placed = listed.select("item_id", "item", F.posexplode("item").alias("at", "word"))
+    """One row per item and prefix word: word, around (the words that its windows can hold), at (its
+    place in them), and the starts in them and the length of the windows whose rarest word it is."""
+    listed = items.select("item_id", words_of(F.col("text")).alias("item")).distinct()
+    texts = listed.select("item_id", F.sha2(F.array_join("item", " "), 256).alias("item_text"), "item")
+    placed = texts.select("item_id", "item_text", F.posexplode("item").alias("at", "word"))
     # Corpus frequency of the items' words; other words are dropped before the shuffle.
     wanted = materialize(placed.select("word").distinct(), "item-words")
     counts = reduce(DataFrame.unionByName, [
         docs.select(F.explode(words_of(F.col("text"))).alias("word"))
         .join(F.broadcast(block), "word").groupBy("word").count()
         for block in _blocks(wanted)])
-    ranked = (placed.join(counts, "word", "left").groupBy("item_id", "item")
+    ranked = (placed.join(counts, "word", "left").groupBy("item_id", "item_text")
               .agg(F.array_sort(F.collect_list(F.struct(
                   "at", F.coalesce("count", F.lit(0)).alias("count"), "word"))).alias("ranked")))
-    length = F.least(F.size("item"), F.lit(window))
+    length = F.least(F.size("ranked"), F.lit(window))
     rarest = F.transform(
-        F.sequence(F.lit(0), F.size("item") - length),
+        F.sequence(F.lit(0), F.size("ranked") - length),
         lambda s: F.struct(s.alias("start"), F.array_min(F.transform(
             F.slice("ranked", s + 1, length),
             lambda w: F.struct(w["count"], w["word"], w["at"]))).alias("least")))
-    return (ranked.select("item_id", "item", F.explode(rarest).alias("w"))
-            .where("w.least.count > 0")
-            .groupBy("item_id", "item", F.col("w.least.at").alias("at"),
-                     F.col("w.least.word").alias("word"))
-            .agg(F.array_sort(F.collect_list("w.start")).alias("starts")))
+
+    def placed_window(w: Column) -> Column:
+        # No window with the word starts before ``first`` or ends behind the words sliced from there.
+        first = F.greatest(w["least"]["at"] - length + 1, F.lit(0))
+        around = F.transform(F.slice("ranked", first + 1, 2 * length - 1), lambda r: r["word"])
+        return F.struct(w["least"]["word"].alias("word"), around.alias("around"), length.alias("length"),
+                        (w["least"]["at"] - first).alias("at"), (w["start"] - first).alias("start"))
+
+    windows = F.transform(F.filter(rarest, lambda w: w["least"]["count"] > 0), placed_window)
+    return (ranked.select("item_id", F.explode(windows).alias("w")).select("item_id", "w.*")
+            .groupBy("item_id", "word", "around", "length", "at")
+            .agg(F.array_sort(F.collect_set("start")).alias("starts")))
 
 
 def _blocks(table: DataFrame) -> list[DataFrame]:
@@ -70,10 +78,10 @@ def _blocks(table: DataFrame) -> list[DataFrame]:
     count = -(-table.count() // BLOCK_ROWS) or 1
     if count == 1:
         return [table]
-    return [table.where(F.pmod(F.hash("word"), F.lit(count)) == k) for k in range(count)]
+    return [table.where(F.pmod(F.xxhash64(*table.columns), F.lit(count)) == k) for k in range(count)]
 
 
-def _found(docs: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
+def _found(docs: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Per document: its word count, and the verified windows of one block of items.
 
     The word array stays beside the exploded words, so a candidate is verified where it is
@@ -85,11 +93,11 @@ def _found(docs: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
     # Only rows that matched, and the first of each document, leave the join.
     matched = (exploded.join(F.broadcast(prefixes), "word", "left")
                .where((F.col("pos") == 0) | F.col("at").isNotNull()))
-    length = F.least(F.size("item"), F.lit(window))
+    length = F.col("length")
     start = F.col("pos") - 1 - F.col("at")
     exact = F.filter("starts", lambda s: (
         (start + s >= 0) & (start + s + length <= F.size("words"))
-        & (F.slice("words", F.greatest(start + s, F.lit(0)) + 1, length) == F.slice("item", s + 1, length))))
+        & (F.slice("words", F.greatest(start + s, F.lit(0)) + 1, length) == F.slice("around", s + 1, length))))
     hits = F.transform(exact, lambda s: F.struct((start + s).alias("from"), (start + s + length).alias("to")))
     first = F.col("pos") == 0
     # A filter on the verified windows would be merged into the one above and would make every
@@ -115,7 +123,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW_W
     a window) and item_ids (items with an occurring window)."""
     prefixes = materialize(_window_prefixes(docs, items, window), "window-prefixes")
     blocks = _blocks(prefixes)
-    found = reduce(DataFrame.unionByName, [_found(docs, block, window) for block in blocks])
+    found = reduce(DataFrame.unionByName, [_found(docs, block) for block in blocks])
     spans = F.array_sort(F.flatten(F.collect_list("hits")))
     per_text = found.groupBy("doc_id", "text_hash").agg(
         F.max("n_words").alias("n_words"), spans.alias("spans"), F.collect_set("item_id").alias("item_ids"),
