@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.config import new_work_dir
+from orderlake.operators.materialize import materialize
+from orderlake.operators.sizing import broadcast_if_small
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
@@ -42,6 +44,8 @@ def resolve_revisits(pages: DataFrame, min_payload_bytes: int = 0) -> DataFrame:
     shared = (hashed.where(F.octet_length("html") >= min_payload_bytes).select("digest", "page_id")
               .groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
+    # Counted before it is broadcast; while it is small, pages stay where they are.
+    shared = broadcast_if_small(materialize(shared, "shared-payloads"))
     return hashed.join(shared, "digest", "left").withColumn(
         "refers_to", F.when(~F.col("holder").eqNullSafe(F.col("page_id")), F.col("holder"))).drop("holder")
 
