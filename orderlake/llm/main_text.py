@@ -26,7 +26,8 @@ MIN_SHARE = 0.25          # of the mean score in the best container
 SMOOTHING = (0.25, 0.5, 0.25)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNREAD = frozenset("script style template noscript iframe object svg math canvas select textarea button head title".split())
+UNREAD = frozenset("script style template noscript iframe object svg math canvas select textarea button title".split())
+HEAD = frozenset("base link meta noscript script style template title".split())   # any other tag ends a head
 ASIDE = frozenset("nav footer header aside form menu dialog".split())
 BLOCKS = frozenset("""address article blockquote body caption center dd details dir div dl dt fieldset figcaption figure h1 h2
     h3 h4 h5 h6 hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul""".split()) | ASIDE
@@ -39,14 +40,29 @@ CLOSES_SAME = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr
                "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("ul ol dl table article section main div body blockquote".split())
 SIDE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert form menu".split())
-SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo(?:tion)?|banner|cookies?|consent|gdpr|notice|popup|modal"
-    r"|newsletter|subscribe|signup|login|nav(?:bar|igation)?|menu|breadcrumbs?|side-?bar|footer|header|masthead|comments?|comment-list"
-    r"|disqus|replies|respond|related|recommend(?:ed|ations)?|share|sharing|social|widget|toolbar|pagination|pager|skip-?link)(?:$|[\s_-])", re.I)
+# Words that name surroundings, and words that such names add to them. A name with any other word,
+# as share-price or notice-period, may well be that of an article's part.
+SIDE_WORDS = frozenset("""ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies
+    consent gdpr notice popup modal newsletter subscribe signup login nav navbar navigation menu breadcrumb breadcrumbs sidebar
+    footer header masthead comment comments disqus replies respond related recommended recommendations share sharing social
+    widget toolbar pagination pager skiplink""".split())
+LAYOUT_WORDS = frozenset("""area articles bar block bottom box btn button buttons column container content form global group has icons
+    inline inner item items left link links list main media message mobile no outer overlay page panel posts primary
+    right row secondary section side site skip slot stories sticky the top unit with wrap wrapper""".split())
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 SPACES = re.compile(r"\s+")
 
 
+def names_surroundings(names: str) -> bool:
+    """Whether one of the class names or ids says that an element stands beside the content."""
+    for name in names.split():
+        words = [w.lower() for w in NAME_WORD.findall(name)]
+        if "".join(words) in SIDE_WORDS or (SIDE_WORDS.intersection(words) and (SIDE_WORDS | LAYOUT_WORDS).issuperset(words)):
+            return True
+    return False
+
+
 class Block(NamedTuple):
     tags: int        # the tags around its first text, root to leaf, as numbered by the reader
     container: int   # the path down to its innermost container
@@ -86,6 +102,7 @@ class BlockReader(HTMLParser):
         self._root = _Open("", 0, 0, 0, False, False, False, 0, False)
         self._open: list[_Open] = []
         self._unread = 0
+        self._in_head = False
         self._parts: list[tuple[_Open, str]] = []
         self._ended: list[list[tuple[_Open, str]]] = []
 
@@ -136,12 +153,13 @@ class BlockReader(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self._unread = 0  # whatever the head left open ends here
+        if tag == "head" or not (self._unread or tag in HEAD):
+            self._in_head = tag == "head"
         if tag in UNREAD:
             self._unread += 1
-            return
-        if self._unread and tag == "body":
-            self._unread = 0  # an unclosed head ends here
-        if self._unread:
+        if self._unread or self._in_head:
             return
         if tag in BLOCKS:
             self._end_block()
@@ -162,7 +180,7 @@ class BlockReader(HTMLParser):
             or (tag in ASIDE and tag != "form" and not (inside and tag == "header")) \
             or (given.get("role") or "").lower() in SIDE_ROLES
         mark = around.mark
-        if not aside and (tag == "form" or (hints and tag not in ("html", "body", *CONTENT) and SIDE_NAMES.search(hints))):
+        if not aside and (tag == "form" or (hints and tag not in ("html", "body", *CONTENT) and names_surroundings(hints))):
             mark = len(self.outer_marks)
             self.outer_marks.append(around.mark)
             self.mark_in_article.append(around.in_article)
@@ -185,12 +203,16 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in UNREAD:
             self._unread = max(0, self._unread - 1)
+        elif tag == "head":
+            self._in_head = False
         elif not self._unread and tag not in VOID:
             self._close((tag,), frozenset() if tag in BLOCKS else SCOPES)
 
     def handle_data(self, data: str) -> None:
         around = self._open[-1] if self._open else self._root
-        if not (self._unread or around.aside) and (self._parts or not data.isspace()):
+        if self._in_head and not (self._unread or data.isspace()):
+            self._in_head = False  # as does text
+        if not (self._unread or self._in_head or around.aside) and (self._parts or not data.isspace()):
             self._parts.append((around, data))
 
 

@@ -15,7 +15,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from orderlake.llm import simhash, toxicity
-from orderlake.llm.decontaminate import drop_contaminated, find_contamination
+from orderlake.llm.decontaminate import _window_prefixes, drop_contaminated, find_contamination
 from orderlake.llm.main_text import extract_main_text, main_text
 from orderlake.llm.pieces import decode_pieces, encode_pieces
 from orderlake.llm.quality import clean_documents, judge_documents
@@ -87,6 +87,32 @@ def test_failing_lines_are_removed_and_thin_documents_rejected(spark):
     assert [(r.doc_id, r.text) for r in kept] == [(1, f"{prose}\n{more}")]
 
 
+def test_sound_lines_stay_as_they_are(spark):
+    prose = " ".join(f"Sentence{k} has word{k}, and an end{k}." for k in range(20))
+    good = "\n".join(["# Usage", "", prose, "  ", "* milk", "* 3 eggs", "", "It costs $5.", "Wow!! Great.", "**Note:** R & D got 5% of $3, #2 got 4 %.",
+                      "> quoted", "", prose.upper()])
+    poor = ["Of&&& the*** last### one$$$", "BUY!! NOW!! OR!! NEVER!!", "Home | News | Sport | More"]
+    rows = [(1, good), (2, "\n".join([poor[0], good, *poor[1:]])), (3, good + "\n" * 5000)]
+    kept = clean_documents(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert rows_of(kept) == [(1, good), (2, good), (3, good + "\n" * 5000)]
+
+
+def test_long_items_give_narrow_rows(spark):
+    rng = random.Random(8)
+    words = [f"w{int(rng.paretovariate(0.6)) % 4000}" for _ in range(20_000)]
+    other = [f"w{rng.randrange(50)}" for _ in range(300)]
+    texts = [(1, " ".join(words[500:900])), (2, " ".join(other)), (3, " ".join(words[7:16])), (4, " ".join(words[-10:] + other + words[:10]))]
+    items = [(1, " ".join(words)), (1, " ".join(words[:4000])), (2, " ".join(other[:5]))]
+    docs, table = spark.createDataFrame(texts, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id bigint, text string")
+    prefixes = _window_prefixes(docs, table, 10)
+    assert prefixes.agg({"length": "max"}).first()[0] == 10 and prefixes.where("size(around) > 19").isEmpty()
+    windows = {tuple(w[s:s + n]) for _, t in items for w in [t.split()] for n in [min(10, len(w))] for s in range(len(w) - n + 1)}
+    for row in find_contamination(docs, table).collect():
+        text = dict(texts)[row.doc_id].split()
+        hit = {at + k for at in range(len(text)) for n in (5, 10) if tuple(text[at:at + n]) in windows and at + n <= len(text) for k in range(n)}
+        assert (row.n_words, row.n_hit) == (len(text), len(hit))
+
+
 def test_contamination_equals_brute_force(spark, docs, no_docs):
     items = [(7, " ".join(f"ITEM{k}" for k in range(30))), (7, None), (8, "one two"), (9, "..."), (10, "absent words here")]
     table = spark.createDataFrame(items, "item_id bigint, text string")
@@ -205,6 +231,38 @@ def test_secret_spans(docs):
     assert rows_of(mask_secrets(docs)) == rows_of(docs)
 
 
+def _named(text: str) -> list[tuple[str, str]]:
+    return [(KINDS[s.kind], text[s.start:s.end]) for s in find_spans(text)]
+
+
+def test_links_hold_no_secrets_of_their_own():
+    # Links and credentials in this test are made up.
+    value, link = "aB3" * 12, "https://docs.example.org/d/" + "xY7" * 12 + "/edit"
+    for text in (f"see {link}", f"see {link} and {link.replace('docs', 'img')}.png", f"https://example.org/{'0f' * 16} and user: maria"):
+        assert {kind for kind, _ in _named(text)} <= {"hex"}
+    assert ("secret", value) in _named(f"{link} {value}")
+    # The distance is that between the parts, however long they are.
+    long = "https://example.org/" + "a/" * 400
+    assert _named(f"{long} {value}") == [("endpoint", long), ("secret", value)]
+    assert _named(f"{long}{' ' * 301}{value}") == []
+    assert ("identifier", "user=maria") in _named(f"user=maria postgres://db/?password=hunter22")
+
+
+def test_base_spans_equal_a_plain_scan():
+    # Credentials in this test are made up.
+    rng = random.Random(6)
+    parts = ["password", "API_KEY", "apikey", "secret", "toKen", '"', "'", " ", "  ", ":", "=", "abc", "hunter22", "x/+.-_=", "AKIA", "Z9" * 8, "0f" * 6,
+             "é", "\n", "ſecret", "passwd", "\t"]
+    letters = lambda word: "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in word)
+    names = "|".join([*map(letters, ("password", "passwd", "secret", "token")), letters("api") + "_?" + letters("key")])
+    plain = [re.compile(rf"({names})[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"), re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]+")]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
+        expected = [(m.start(), 0, m.end()) for m in plain[0].finditer(text) if len(m[2]) >= 6]
+        expected += [(m.start(), k, m.end()) for k, least in ((1, 20), (2, 24)) for m in plain[k].finditer(text) if len(m[0]) >= least]
+        assert [tuple(s) for s in find_spans(text) if s.kind < 3] == sorted(expected)
+
+
 @pytest.mark.parametrize("sign", ["=", " = ", '="', "='", ": "])
 def test_secrets_of_settings_files(sign):
     # Credentials in this test are made up.
@@ -251,6 +309,21 @@ def test_short_parts_stay_beside_long_ones(outer, paragraphs):
     assert main_text(page).split("\n") == ["Title", "A short lead.", *body, "Note", "See below.", "12", "13"]
 
 
+@pytest.mark.parametrize("name", ["share-price", "related-work", "notice-period", "menuOptions", "header-files"])
+def test_names_of_article_parts_are_no_surroundings(name):
+    body = [f"Paragraph {k} goes on for a while, as they do, and then it comes to its end." for k in range(6)]
+    page = f"<body><article><p>{body[0]}<p>{body[1]}<div class={name}><p>{body[2]}<p>{body[3]}</div><p>{body[4]}<p>{body[5]}</article></body>"
+    assert main_text(page).split("\n") == body
+    for side in ("share-buttons", "related_posts", "cookieNotice", "side-bar", "ad", "ad-slot-3"):
+        assert main_text(page.replace(f"class={name}", f"class={side}")).split("\n") == body[:2] + body[4:]
+
+
+@pytest.mark.parametrize("head", ["<head><title>T</title><meta charset=utf-8>", "<title>T</title>", "<html><head><link rel=x><style>p {}</style>",
+                                  "<head><noscript><img src=x></noscript><script>1</script></head>", "<head><title>T</title></head><body>"])
+def test_pages_without_optional_tags(head):
+    assert main_text(f"<!doctype html>{head}<h1>Title</h1><p>One, two.<p>Three, and four.") == "Title\nOne, two.\nThree, and four."
+
+
 def test_archives(spark):
     rows = [(1, "u1", "<p>same</p>"), (5, None, "<p>same</p>"), (3, "a\nb", "<p>same</p>"), (4, "u", None), (2, "u", "é" * 9), (None, "u", "x")]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
