@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from orderlake import reports
 from orderlake.config import new_work_dir
 from orderlake.jobs.warehouse import Warehouse, runs_in_order
+from orderlake.operators.materialize import materialize
 from orderlake.plans.capture import most_changed_orders
+from orderlake.plans.curation import Curation
+from orderlake.plans.quality import order_version_history
+from orderlake.schemas import CURATED_COLUMNS
 from orderlake.sources.extract import extract_changed
 from orderlake.sources.tables import Inputs
 from tests.helpers import changes, manifest, t
+from tests.test_warehouse import _rows, bag
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
@@ -59,3 +64,11 @@ def test_only_the_last_rebuild_of_a_dimension_is_read(spark):
     # An order made up for the test.
     wh.apply_runs(changes(spark, [("b1", "1", "7", "3", 1, 5.0, "pending", t(1), t(2))]), runs_in_order(m))
     assert "PartitionFilters: [isnotnull(write" in plan_text(wh.dim_product())
+
+
+def test_stored_versions_give_the_zone_without_a_shuffle_by_order(spark):
+    ch, m = _rows(spark)
+    stored, plain = Curation(ch, m, ("curated",)), Curation(ch, m)
+    assert bag(stored.zone(), CURATED_COLUMNS) == bag(plain.zone(), CURATED_COLUMNS)
+    assert bag(stored.curated, CURATED_COLUMNS) == bag(plain.curated, CURATED_COLUMNS)
+    assert "hashpartitioning(order_id" not in stored.zone()._jdf.queryExecution().executedPlan().toString()

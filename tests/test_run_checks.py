@@ -4,6 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from orderlake.operators.asof import holders_as_of, repeated_keys
+from orderlake.plans import quality as quality_plans
 from orderlake.plans.curation import Curation
 from orderlake.plans.models import DEFAULT_AS_OF, Models, dim_date
 from orderlake.plans.quality import Quality, results_per_run
