@@ -71,14 +71,18 @@ def capture_latency(changes: DataFrame, manifest: DataFrame) -> DataFrame:
 
 
 def most_changed_orders(changes: DataFrame, k: int = 20) -> DataFrame:
-    """The k order ids (as landed) with the most change images."""
-    per_order = changes.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
-        F.count("*").alias("images"),
+    """The k order ids (as landed) with the most change images.
+
+    All orders are only counted; the batches and times are gathered for the k orders found.
+    """
+    images = changes.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("images"))
+    most = images.orderBy(F.desc("images"), "order_id").limit(k)
+    per_order = changes.join(F.broadcast(most), "order_id").groupBy("order_id", "images").agg(
         F.count_distinct("batch_id").alias("batches"),
         F.min("updated_at").alias("first_updated_at"),
         F.max("updated_at").alias("last_updated_at"),
     )
-    return per_order.orderBy(F.desc("images"), "order_id").limit(k)
+    return per_order.orderBy(F.desc("images"), "order_id")
 
 
 def batch_processing_status(manifest: DataFrame) -> DataFrame:

@@ -72,3 +72,11 @@ def test_stored_versions_give_the_zone_without_a_shuffle_by_order(spark):
     assert bag(stored.zone(), CURATED_COLUMNS) == bag(plain.zone(), CURATED_COLUMNS)
     assert bag(stored.curated, CURATED_COLUMNS) == bag(plain.curated, CURATED_COLUMNS)
     assert "hashpartitioning(order_id" not in stored.zone()._jdf.queryExecution().executedPlan().toString()
+
+
+def test_most_changed_orders_gathers_details_of_the_found_orders_only(spark):
+    ch, _ = _rows(spark)
+    found = most_changed_orders(ch, 2)
+    assert [(r.order_id, r.images, r.batches) for r in found.collect()] == [("1", 3, 3), ("4", 2, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "batch_id" not in plan[plan.index("GlobalLimit 2"):].split("LogicalRDD")[0]
