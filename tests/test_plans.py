@@ -80,3 +80,8 @@ def test_most_changed_orders_gathers_details_of_the_found_orders_only(spark):
     assert [(r.order_id, r.images, r.batches) for r in found.collect()] == [("1", 3, 3), ("4", 2, 2)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "batch_id" not in plan[plan.index("GlobalLimit 2"):].split("LogicalRDD")[0]
+
+
+def test_version_history_sorts_rows_without_run_ids(spark):
+    plan = order_version_history(Curation(*_rows(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Window [" in line and "pipeline_run_id" in line]
