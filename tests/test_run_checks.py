@@ -75,3 +75,16 @@ def test_calendar_columns(spark):
     assert [str(x) for x in (d.first_day_of_month, d.first_day_of_quarter, d.first_day_of_year)] == [
         "2024-12-01", "2024-10-01", "2024-01-01"]
     assert min(days) == "2020-01-01" and max(days) == "2025-03-30" and len(days) == 1916
+
+
+def test_only_keys_of_several_orders_are_followed_for_duplicates(spark, monkeypatch):
+    followed = []
+
+    def holders(intervals, group):
+        followed.append({r.order_id for r in intervals.collect()})
+        return holders_as_of(intervals, group)
+
+    monkeypatch.setattr(quality_plans, "holders_as_of", holders)
+    found = Quality(Models(Curation(*_rows(spark), ("curated",)))).duplicates_per_run.collect()
+    assert followed == [{1, 2, 6}]
+    assert {r.run_seq: r.duplicate_rows for r in found if r.duplicate_rows} == {1: 2, 3: 2}
