@@ -88,3 +88,10 @@ def test_only_keys_of_several_orders_are_followed_for_duplicates(spark, monkeypa
     found = Quality(Models(Curation(*_rows(spark), ("curated",)))).duplicates_per_run.collect()
     assert followed == [{1, 2, 6}]
     assert {r.run_seq: r.duplicate_rows for r in found if r.duplicate_rows} == {1: 2, 3: 2}
+
+
+def test_repeated_keys_are_those_held_twice_in_a_run(spark):
+    spans = spark.createDataFrame([(1, 1, None), (1, 2, 3), (2, 1, 3), (2, 3, None), (3, 2, None), (None, 1, None), (None, 1, None)],
+                                  "order_id bigint, valid_from int, valid_to int")
+    assert sorted(r.valid_from for r in repeated_keys(spans, "order_id").where("order_id = 1").collect()) == [1, 2]
+    assert repeated_keys(spans, "order_id").count() == 2
