@@ -77,6 +77,14 @@ def test_calendar_columns(spark):
     assert min(days) == "2020-01-01" and max(days) == "2025-03-30" and len(days) == 1916
 
 
+def test_one_run_is_checked_without_rows_replaced_before_it(spark):
+    models = Models(Curation(*_rows(spark), ("curated",)))
+    every, last = Quality(models), Quality(models, ["run_b3"])
+    assert last.intervals.count() == 5 < every.intervals.count()
+    wanted = F.col("pipeline_run_id") == "run_b3"
+    assert last.mart_data_quality().where(wanted).collect() == every.mart_data_quality().where(wanted).collect()
+
+
 def test_only_keys_of_several_orders_are_followed_for_duplicates(spark, monkeypatch):
     followed = []
 
