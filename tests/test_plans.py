@@ -85,3 +85,7 @@ def test_most_changed_orders_gathers_details_of_the_found_orders_only(spark):
 def test_version_history_sorts_rows_without_run_ids(spark):
     plan = order_version_history(Curation(*_rows(spark)))._jdf.queryExecution().optimizedPlan().toString()
     assert not [line for line in plan.splitlines() if "Window [" in line and "pipeline_run_id" in line]
+
+
+def test_intermediates_are_stored_with_strong_compression(spark):
+    assert all(".zstd." in f for f in materialize(spark.range(9), "small").inputFiles())
