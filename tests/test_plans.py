@@ -89,3 +89,15 @@ def test_version_history_sorts_rows_without_run_ids(spark):
 
 def test_intermediates_are_stored_with_strong_compression(spark):
     assert all(".zstd." in f for f in materialize(spark.range(9), "small").inputFiles())
+
+
+def test_landed_lines_with_extra_fields_are_parsed_once(spark, monkeypatch, sf0001):
+    class Stored:
+        def apply_runs(self, rows, infos):
+            self.plan = rows._jdf.queryExecution().optimizedPlan().toString()
+
+        def fact_orders(self):
+            return self.plan
+
+    monkeypatch.setattr(reports, "_bootstrapped", lambda spark, folder: (Inputs.at(spark, folder), Stored(), None))
+    assert "from_json" not in reports.evolve_fact_schema(spark, sf0001)
